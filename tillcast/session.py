@@ -61,3 +61,16 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def ship_with_functions() -> None:
+    """Serialise this package's code by value inside Python tasks.
+
+    Grouped Pandas functions refer to helpers in this package; pickling them by value
+    lets executors run them without the package being installed there.
+    """
+    from pyspark import cloudpickle
+
+    import tillcast
+
+    cloudpickle.register_pickle_by_value(tillcast)
