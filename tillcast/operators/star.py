@@ -166,3 +166,13 @@ def load_rejects(tagged: DataFrame, position: tuple[str, ...] = ("src_file", "li
     return tagged.where(F.col("reject_reason").isNotNull()).select(
         *position, F.col("raw_order_id").alias("order_id"), F.col("reject_reason").alias("reason")
     )
+
+
+def decode_facts(facts: DataFrame, dim_date: DataFrame, dim_product: DataFrame, dim_customer: DataFrame, dim_region: DataFrame) -> DataFrame:
+    """Stored facts with their natural keys (order date, product, customer, location)."""
+    d = dim_date.select(F.col("id").alias("date_id"), F.col("date").alias("order_date"))
+    p = dim_product.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"))
+    c = dim_customer.select(F.col("id").alias("customer_id"), F.col("name").alias("customer_name"))
+    r = dim_region.select(F.col("id").alias("region_id"), "city", "country")
+    out = facts.join(d, "date_id", "left").join(p, "product_id", "left").join(c, "customer_id", "left").join(r, "region_id", "left")
+    return out.select(*FACT_OUTPUT)

@@ -222,13 +222,20 @@ def run_load(
 
 
 def _resolve_keys(new: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Look up the four dimension ids of each new fact by natural key (null-safe)."""
-    p = warehouse.read("dim_product").select(F.col("id").alias("product_id"), F.col("name").alias("_p"))
-    c = warehouse.read("dim_customer").select(F.col("id").alias("customer_id"), F.col("name").alias("_c"))
-    r = warehouse.read("dim_region").select(
-        F.col("id").alias("region_id"), F.col("city").alias("_city"), F.col("country").alias("_country")
-    )
-    d = warehouse.read("dim_date").select(F.col("id").alias("date_id"), F.col("date").alias("_d"))
+    """Look up the four dimension ids of each new fact by natural key (null-safe).
+
+    A natural key stored twice resolves to its smallest id, so a duplicated member can
+    never multiply a fact.
+    """
+
+    def lookup(name: str, keys: dict[str, str], id_name: str) -> DataFrame:
+        dim = warehouse.read(name)
+        return dim.groupBy(*[F.col(k).alias(a) for k, a in keys.items()]).agg(F.min("id").alias(id_name))
+
+    p = lookup("dim_product", {"name": "_p"}, "product_id")
+    c = lookup("dim_customer", {"name": "_c"}, "customer_id")
+    r = lookup("dim_region", {"city": "_city", "country": "_country"}, "region_id")
+    d = lookup("dim_date", {"date": "_d"}, "date_id")
     out = new.join(p, new["product_name"].eqNullSafe(p["_p"]), "left")
     out = out.join(c, out["customer_name"].eqNullSafe(c["_c"]), "left")
     out = out.join(r, out["city"].eqNullSafe(r["_city"]) & out["country"].eqNullSafe(r["_country"]), "left")
