@@ -25,9 +25,24 @@ PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 PLAIN_INTEGRAL = r"^([+-]?[0-9]+)(\.0+)?$"
 
 
+# The shape each format accepts; a format is only tried on text of its shape, so no row
+# pays for failed parse attempts.
+_FORMAT_SHAPES = {
+    "M/d/yyyy": r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$",
+    "yyyy-MM-dd": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$",
+    "dd.MM.yyyy": r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4}$",
+    "M/d/yyyy H:mm": r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}$",
+}
+
+
 def parse_date(col: Column, formats: Sequence[str] = ORDER_DATE_FORMATS) -> Column:
     """The first format that parses the text as a valid date; null if none does."""
-    return F.coalesce(*[F.try_to_date(col, fmt) for fmt in formats])
+    attempts = []
+    for fmt in formats:
+        parsed = F.try_to_date(col, fmt)
+        shape = _FORMAT_SHAPES.get(fmt)
+        attempts.append(F.when(col.rlike(shape), parsed) if shape else parsed)
+    return F.coalesce(*attempts)
 
 
 def parse_number(col: Column) -> Column:

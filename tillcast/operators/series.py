@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillcast.session import group_partitions
+
 SERIES_KEYS = ("region", "category")
 METRICS = ("daily_revenue", "daily_quantity", "nr_orders")
 LAGS = (7, 14, 30, 60, 90)
@@ -71,12 +73,18 @@ def daily_series_slices(cube: DataFrame) -> DataFrame:
 
 
 def region_category_series(cube: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
-    """The finest series: one row per (keys, date) with the three metrics."""
-    return cube.groupBy(*keys, "date").agg(
+    """The finest series: one row per (keys, date) with the three metrics.
+
+    The result is hash-partitioned by the series key with an explicit partition count:
+    every later window over ``keys`` reuses this partitioning (no further shuffle), and
+    adaptive execution cannot merge the few, small series into a single task.
+    """
+    out = cube.groupBy(*keys, "date").agg(
         F.sum("daily_revenue").alias("daily_revenue"),
         F.sum("daily_quantity").cast("bigint").alias("daily_quantity"),
         F.sum("nr_orders").cast("bigint").alias("nr_orders"),
     )
+    return out.repartition(group_partitions(out), *keys)
 
 
 def _w(keys: Sequence[str]) -> Window:

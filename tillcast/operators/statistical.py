@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from tillcast.operators.series import SERIES_KEYS
-from tillcast.session import ship_with_functions
+from tillcast.session import group_partitions, ship_with_functions
 
 # MacKinnon (1994) p-value surface for the ADF statistic, constant-only regression,
 # one variable: bounds, switch point, and polynomial coefficients (ascending powers)
@@ -121,7 +121,8 @@ def _series_apply(series: DataFrame, x: str, keys: Sequence[str], fields: list[T
         return pd.DataFrame([row], columns=[f.name for f in schema.fields], dtype=object)
 
     ship_with_functions()
-    return series.select(*keys, "date", x).groupBy(*keys).applyInPandas(run, schema)
+    staged = series.select(*keys, "date", x).repartition(group_partitions(series), *keys)
+    return staged.groupBy(*keys).applyInPandas(run, schema)
 
 
 ADF_FIELDS = [

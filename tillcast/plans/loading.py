@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillcast.functions.text import brand_of
 from tillcast.operators import cleaning, star
 from tillcast.sources.profiles import CANONICAL_COLUMNS, PROFILES
+from tillcast.session import spread
 from tillcast.sources.warehouse import Warehouse
 from tillcast.tables import read_table
 
@@ -23,15 +24,15 @@ COMMON_TAGGED = ("src_rank", "src_pos", "source", "raw_order_id", *CANONICAL_COL
 
 
 def tagged_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.tag_csv_lines(read_table(spark, tables_dir, "order_lines"))
+    return cleaning.tag_csv_lines(spread(read_table(spark, tables_dir, "order_lines")))
 
 
 def tagged_bucket_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.tag_bucket_rows(read_table(spark, tables_dir, "bucket_rows"))
+    return cleaning.tag_bucket_rows(spread(read_table(spark, tables_dir, "bucket_rows")))
 
 
 def tagged_sheet_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.tag_sheet_rows(read_table(spark, tables_dir, "sheet_rows"))
+    return cleaning.tag_sheet_rows(spread(read_table(spark, tables_dir, "sheet_rows")))
 
 
 def tagged_all_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
