@@ -53,8 +53,13 @@ def text_schema(columns: Sequence[str]) -> T.StructType:
     return T.StructType([T.StructField(c, T.StringType()) for c in columns])
 
 
+def decoded_file_path() -> F.Column:
+    """The scanned file's path with URI escapes (such as %20) decoded; '+' stays '+'."""
+    return F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), r"\+", "%2B"))
+
+
 def with_file(df: DataFrame) -> DataFrame:
-    return df.select(F.col("_metadata.file_path").alias("src_file"), *[F.col(c) for c in df.columns])
+    return df.select(decoded_file_path().alias("src_file"), *[F.col(c) for c in df.columns])
 
 
 def with_line_position(df: DataFrame) -> DataFrame:
