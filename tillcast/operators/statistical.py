@@ -117,7 +117,12 @@ def _series_apply(series: DataFrame, x: str, keys: Sequence[str], fields: list[T
         pdf = pdf.sort_values("date", kind="stable")
         row = {f.name: None for f in schema.fields}
         row.update({k: pdf[k].iloc[0] for k in keys})
-        row.update(fn(pdf[x].to_numpy(dtype=np.float64)))
+        values = pdf[x].to_numpy(dtype=np.float64)
+        values = values[np.isfinite(values)]
+        try:
+            row.update(fn(values))
+        except (np.linalg.LinAlgError, ValueError, FloatingPointError) as err:
+            row["status"] = f"failed: {type(err).__name__}"
         return pd.DataFrame([row], columns=[f.name for f in schema.fields], dtype=object)
 
     ship_with_functions()
