@@ -12,7 +12,8 @@ The join works in a metric space and never compares all pairs.
   the rest; sets linked to it are in one component.  What is left to find involves a set
   outside the pivot's ball, and by the triangle inequality both partners then differ from
   the pivot in common shingles: these differences, rarest first, form the regions of the next
-  round, until none is left.
+  round, until none is left.  From the second round on, regions of at most ``DIRECT`` sets
+  are compared directly.
 
 Parts shared by many sets, such as a common passage, are skipped by sets that have enough
 other parts; the count of parts that linked sets must share makes this exact.  Comparisons
@@ -34,6 +35,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.llm.company import with_company
 from tillcast.llm.components import connected_components
 from tillcast.llm.storage import stored
 from tillcast.llm.words import WHITE_SPACE, chunks, mix, split_words
@@ -41,6 +43,7 @@ from tillcast.session import ship_with_functions
 
 SIZE_STEP = 1.5
 REGIONS = 64
+DIRECT = 16
 
 
 def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
@@ -103,50 +106,28 @@ def _shingled(docs: DataFrame, words: int, percent: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in chunks(batch, "text"):
-                sizes, digests, regions = [], [], []
+                sizes, digests, tags, keys, regions = [], [], [], [], [0]
                 for s in shingle_sets(part.column("text"), words):
                     sizes.append(len(s))
                     digests.append(hashlib.blake2b(s.tobytes(), digest_size=16).digest())
-                    regions.append(
-                        [{"tag": need * REGIONS + r, "keys": keys.view(np.int64)} for r, need, keys in part_keys(s, percent)]
-                        if len(s)
-                        else []
-                    )
-                kind = pa.list_(pa.struct([("tag", pa.int64()), ("keys", pa.list_(pa.int64()))]))
+                    for region, need, found in part_keys(s, percent) if len(s) else ():
+                        tags.append(need * REGIONS + region)
+                        keys.append(found)
+                    regions.append(len(tags))
+                flat = np.concatenate([np.zeros(0, np.uint64), *keys]).view(np.int64)
+                lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, keys)]), pa.int32()), pa.array(flat))
+                parts = pa.StructArray.from_arrays([pa.array(tags, pa.int64()), lists], ["tag", "keys"])
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(regions, kind)],
+                    [
+                        part.column("id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
+                        pa.ListArray.from_arrays(pa.array(regions, pa.int32()), parts),
+                    ],
                     ["id", "n", "digest", "regions"],
                 )
 
     return docs.mapInArrow(run, "id long, n long, digest binary, regions array<struct<tag:long,keys:array<long>>>")
 
 
-def _shared_only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by part, those whose part has company; ``crowded`` from three rows on.
-
-    Only the last one or two rows of a batch are held back, however large a group is.
-    """
-    held, full = None, None
-    for batch in batches:
-        table = pa.Table.from_batches([batch] if held is None else [*held.to_batches(), batch])
-        if table.num_rows == 0:
-            continue
-        parts = table.column("part").to_numpy()
-        first = np.flatnonzero(np.append(True, parts[1:] != parts[:-1]))
-        rows = np.diff(np.append(first, len(parts)))
-        total = rows.copy()
-        if parts[0] == full:
-            total[0] += 3
-        crowded, keep = np.repeat(total >= 3, rows), np.repeat(total >= 2, rows)
-        held, full = None, parts[-1]
-        if total[-1] < 3:
-            held, full = table.slice(int(first[-1])), None
-            keep[first[-1] :] = False
-        yield from table.append_column("crowded", pa.array(crowded)).filter(pa.array(keep)).to_batches()
-    if held is not None and held.num_rows == 2:
-        yield from held.append_column("crowded", pa.array([False, False])).to_batches()
-
-
 def _need(tag: str) -> Column:
     return F.floor(F.col(tag) / REGIONS)
 
@@ -157,8 +138,7 @@ def _candidates(shingled: DataFrame) -> tuple[DataFrame, DataFrame]:
     parts = sets.select("id", F.explode("regions").alias("r")).select(
         F.explode("r.keys").alias("part"), "id", F.col("r.tag").alias("tag")
     )
-    company = parts.repartition("part").sortWithinPartitions("part")
-    shared = stored(company.mapInArrow(_shared_only, "part long, id long, tag long, crowded boolean"), "shared-parts")
+    shared = stored(with_company(parts), "shared-parts")
 
     busy = shared.where("crowded").groupBy("id", "tag").agg(F.count("*").alias("busy"))
     stuck = busy.where(F.col("busy") >= _need("tag")).select("id", "tag")
@@ -233,12 +213,18 @@ def find_links(docs: DataFrame, shingled: DataFrame, words: int, percent: int) -
     ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).union(regions.select("id")).distinct()
     sets = stored(_load_sets(docs, stored(ids, "ids"), words), "sets")
     links = _compare(pairs, sets, percent).where("linked").select("a", "b")
+    direct = 0
     while not regions.isEmpty():
-        pivots = regions.groupBy("region").agg(F.min("id").alias("a"))
-        compared = regions.join(pivots, "region").where("a <> id").select("a", F.col("id").alias("b")).distinct()
-        compared = stored(_compare(compared, sets, percent), "compared")
+        pivots = regions.groupBy("region").agg(F.min("id").alias("a"), F.count("*").alias("sets"))
+        members = regions.join(pivots, "region")
+        small = members.where(F.col("sets") <= direct).select("region", "id")
+        pairs = small.join(small.withColumnRenamed("id", "b"), "region").where("id < b").select(F.col("id").alias("a"), "b").distinct()
+        links = links.union(_compare(pairs, sets, percent).where("linked").select("a", "b"))
+        compared = members.where((F.col("sets") > direct) & (F.col("a") != F.col("id"))).select("a", F.col("id").alias("b"))
+        compared = stored(_compare(compared.distinct(), sets, percent), "compared")
         links = links.union(compared.where("linked").select("a", "b"))
         regions = stored(_next_regions(compared, sets, percent), "regions")
+        direct = DIRECT
     return links
 
 
