@@ -132,8 +132,12 @@ def _need(tag: str) -> Column:
     return F.floor(F.col(tag) / REGIONS)
 
 
-def _candidates(shingled: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pairs (a, b) from regions of two sets, and (region, id) rows of the larger regions."""
+def _candidates(shingled: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Pairs (a, b) from regions of two sets, and (region, id, rank) rows of the larger regions.
+
+    ``rank`` counts a set's parts that are not crowded; the least is nearest to the middle of
+    its family and makes the best pivot.
+    """
     sets = shingled.where("n > 0").groupBy("digest").agg(F.min_by("regions", "id").alias("regions"), F.min("id").alias("id"))
     parts = sets.select("id", F.explode("regions").alias("r")).select(
         F.explode("r.keys").alias("part"), "id", F.col("r.tag").alias("tag")
@@ -141,8 +145,11 @@ def _candidates(shingled: DataFrame) -> tuple[DataFrame, DataFrame]:
     shared = stored(with_company(parts), "shared-parts")
 
     busy = shared.where("crowded").groupBy("id", "tag").agg(F.count("*").alias("busy"))
-    stuck = busy.where(F.col("busy") >= _need("tag")).select("id", "tag")
-    regions = shared.where("crowded").join(stuck, ["id", "tag"], "left_semi").select(F.col("part").alias("region"), "id")
+    stuck = busy.where(F.col("busy") >= _need("tag"))
+    count = F.element_at(F.array(*map(F.lit, _size_regions(percent)[1].tolist())), (F.col("tag") % REGIONS + 1).cast("int"))
+    rank = stuck.groupBy("id").agg(F.min(count - F.col("busy")).alias("rank"))
+    regions = shared.where("crowded").join(stuck.select("id", "tag"), ["id", "tag"], "left_semi")
+    regions = regions.select(F.col("part").alias("region"), "id").join(rank, "id")
 
     ends = F.struct("id", "tag")
     pairs = shared.where("not crowded").groupBy("part").agg(F.min(ends).alias("a"), F.max(ends).alias("b"))
@@ -176,10 +183,10 @@ def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs with ``linked``, from whole sets."""
+    """The pairs (a, b) with ``linked``, from whole sets."""
     both = F.size(F.array_intersect("of_a", "of_b"))
     union = F.size("of_a") + F.size("of_b") - both
-    return _with_sets(pairs, sets).select("a", "b", (both * 100 >= union * percent).alias("linked"))
+    return _with_sets(pairs, sets).select(*pairs.columns, (both * 100 >= union * percent).alias("linked"))
 
 
 def _next_regions(compared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -190,39 +197,39 @@ def _next_regions(compared: DataFrame, sets: DataFrame, percent: int) -> DataFra
     open_ = compared.groupBy("a").agg(F.bool_and("linked").alias("done"), F.count("*").alias("sets"))
     members = compared.join(open_.where("not done and sets > 1").select("a"), "a", "left_semi")
     apart = F.concat(F.array_except("of_a", "of_b"), F.array_except("of_b", "of_a"))
-    found = _with_sets(members, sets).select("a", "b", "linked", F.size("of_a").alias("n_a"), F.size("of_b").alias("n_b"), apart.alias("apart"))
+    found = _with_sets(members, sets).select("a", "b", "rank", "linked", F.size("of_a").alias("n_a"), F.size("of_b").alias("n_b"), apart.alias("apart"))
     n = F.size("apart")
     outside = F.floor(F.col("n_b") * (100 - percent) / percent) + 1
     inside = n - F.floor((n * (100 + percent) + (F.col("n_a") - F.col("n_b")) * (100 - percent)) / (2 * (100 + percent)))
     take = F.least(n, F.greatest(F.when(F.col("linked"), inside).otherwise(outside), F.lit(0))).cast("int")
-    found = stored(found.select("a", "b", "linked", take.alias("take"), F.explode("apart").alias("e")), "differences")
+    found = stored(found.select("a", "b", "rank", "linked", take.alias("take"), F.explode("apart").alias("e")), "differences")
     common = found.groupBy("a", "e").agg(F.count("*").alias("held"))
-    ranked = found.join(common, ["a", "e"]).groupBy("a", "b", "linked", "take").agg(
+    ranked = found.join(common, ["a", "e"]).groupBy("a", "b", "rank", "linked", "take").agg(
         F.sort_array(F.collect_list(F.struct("held", "e"))).alias("rare")
     )
-    rows = ranked.select("a", "b", "linked", F.explode(F.slice("rare", F.lit(1), F.col("take"))).alias("r")).where("r.held > 1")
-    rows = stored(rows.select(F.xxhash64("a", "r.e").alias("region"), F.col("b").alias("id"), "linked"), "regions")
+    rows = ranked.select("a", "b", "rank", "linked", F.explode(F.slice("rare", F.lit(1), F.col("take"))).alias("r")).where("r.held > 1")
+    rows = stored(rows.select(F.xxhash64("a", "r.e").alias("region"), F.col("b").alias("id"), "rank", "linked"), "regions")
     alive = rows.groupBy("region").agg(F.count("*").alias("sets"), F.bool_and("linked").alias("done"))
-    return rows.join(alive.where("sets > 1 and not done"), "region", "left_semi").select("region", "id")
+    return rows.join(alive.where("sets > 1 and not done"), "region", "left_semi").select("region", "id", "rank")
 
 
 def find_links(docs: DataFrame, shingled: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (a, b) that connect exactly the near-duplicates among different sets."""
-    pairs, regions = _candidates(shingled)
+    pairs, regions = _candidates(shingled, percent)
     pairs, regions = stored(pairs, "pairs"), stored(regions, "regions")
     ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).union(regions.select("id")).distinct()
     sets = stored(_load_sets(docs, stored(ids, "ids"), words), "sets")
-    links = _compare(pairs, sets, percent).where("linked").select("a", "b")
+    links = stored(_compare(pairs, sets, percent).where("linked").select("a", "b"), "links")
     direct = 0
     while not regions.isEmpty():
-        pivots = regions.groupBy("region").agg(F.min("id").alias("a"), F.count("*").alias("sets"))
-        members = regions.join(pivots, "region")
+        first = regions.groupBy("region").agg(F.min(F.struct("rank", "id")).alias("pivot"), F.count("*").alias("sets"))
+        members = regions.join(first.select("region", F.col("pivot.id").alias("a"), "sets"), "region")
         small = members.where(F.col("sets") <= direct).select("region", "id")
         pairs = small.join(small.withColumnRenamed("id", "b"), "region").where("id < b").select(F.col("id").alias("a"), "b").distinct()
-        links = links.union(_compare(pairs, sets, percent).where("linked").select("a", "b"))
-        compared = members.where((F.col("sets") > direct) & (F.col("a") != F.col("id"))).select("a", F.col("id").alias("b"))
+        found = _compare(pairs, sets, percent).where("linked").select("a", "b")
+        compared = members.where((F.col("sets") > direct) & (F.col("a") != F.col("id"))).select("a", F.col("id").alias("b"), "rank")
         compared = stored(_compare(compared.distinct(), sets, percent), "compared")
-        links = links.union(compared.where("linked").select("a", "b"))
+        links = links.union(stored(found.union(compared.where("linked").select("a", "b")), "links"))
         regions = stored(_next_regions(compared, sets, percent), "regions")
         direct = DIRECT
     return links
