@@ -13,7 +13,7 @@ from tillcast.operators import learners, models, preparation, series, statistica
 
 
 def one_series(spark, values, region="R", category="C", start=dt.date(2020, 1, 1)):
-    rows = [(region, category, start + dt.timedelta(days=i), float(v), 1, 1) for i, v in enumerate(values)]
+    rows = [(region, category, start + dt.timedelta(days=i), None if v is None else float(v), 1, 1) for i, v in enumerate(values)]
     return spark.createDataFrame(rows, "region string, category string, date date, daily_revenue double, daily_quantity bigint, nr_orders bigint")
 
 
@@ -32,12 +32,12 @@ def test_window_features_on_one_to_eight(spark):
 
 
 def test_ewma_example_and_long_history(spark):
-    got = [r[0] for r in one_series(spark, [10, 20, 30]).select(*series.ewma_columns("daily_revenue")[:1]).collect()]
+    got = [r[0] for r in series.with_ewma(one_series(spark, [10, 20, 30]), "daily_revenue").orderBy("date").select("daily_revenue_ewma_7").collect()]
     assert np.allclose(got, [10, 15.714286, 21.891892], atol=1e-6)
     rng = np.random.default_rng(3)
     values = rng.normal(100, 20, 1500)
     s = one_series(spark, values)
-    out = s.select("date", *series.ewma_columns("daily_revenue")).orderBy("date").toPandas()
+    out = series.with_ewma(s, "daily_revenue").orderBy("date").toPandas()
     ref = pd.Series(values)
     assert np.allclose(out["daily_revenue_ewma_7"], ref.ewm(span=7).mean(), rtol=1e-12)
     assert np.allclose(out["daily_revenue_ewma_30"], ref.ewm(span=30).mean(), rtol=1e-12)
@@ -146,3 +146,13 @@ def test_series_fit_on_spark_gives_a_row_per_series_row(spark):
     assert pred.where("region = 'short'").count() == 0
     status = {r["region"]: r["status"] for r in fitted.collect()}
     assert status == {"R": "ok", "short": "short_series"}
+
+
+def test_ewma_keeps_the_place_of_missing_days(spark):
+    def means(values):
+        out = series.with_ewma(one_series(spark, values), "daily_revenue").orderBy("date").collect()
+        return [r["daily_revenue_ewma_7"] for r in out]
+
+    middle = means([10.0, None, 30.0])
+    assert middle[:2] == [10.0, 10.0] and abs(middle[2] - 22.8) < 1e-12
+    assert means([None, 4.0]) == [None, 4.0]

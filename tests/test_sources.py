@@ -108,3 +108,20 @@ def test_sheet_exports(spark):
     tagged = cleaning.tag_sheet_rows(df).orderBy("src_pos").collect()
     assert [r["reject_reason"] for r in tagged] == [None, "bad_date"]
     assert tagged[0]["source"] == "Google Sheets: Orders 2024" and tagged[0]["quantity"] == 3
+
+
+def test_csv_columns_are_found_by_header(spark):
+    root = tempfile.mkdtemp(prefix="tillcast-csv-")
+    write(f"{root}/a.csv", "Sales,Row ID,Order Date,Order ID,Quantity,revenue\n10,1,1/3/2016,A-1,2,99\n")
+    write(f"{root}/b.csv", "order_id,order_date,quantity,sales,profit\nB-1,1/4/2016,1,5,3\n")
+    rows = {r["order_id"]: r for r in read_order_csv(spark, root).collect()}
+    assert set(rows) == {"A-1", "B-1"}
+    assert (rows["A-1"]["sales"], rows["A-1"]["order_date"], rows["A-1"]["quantity"]) == ("10", "1/3/2016", "2")
+    assert (rows["A-1"]["profit"], rows["B-1"]["profit"], rows["A-1"]["city"]) == ("0.0", "3", None)
+
+
+def test_csv_without_required_column_fails_by_name(spark):
+    root = tempfile.mkdtemp(prefix="tillcast-csv-")
+    write(f"{root}/a.csv", "order_id,order_date,quantity\nA-1,1/3/2016,2\n")
+    with pytest.raises(Exception, match="missing required column.*sales"):
+        read_order_csv(spark, root).collect()

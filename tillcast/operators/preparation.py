@@ -122,6 +122,7 @@ def finite_feature_guard(long: DataFrame, n_features: int, keys: Sequence[str] =
 def standardize(long: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
     """Z-score per (series, feature) with the population deviation; 0 for constant features."""
     part = Window.partitionBy(*keys, "feature")
+    long = long.withColumn("value", F.when(is_missing(F.col("value")), F.lit(0.0)).otherwise(F.col("value")))
     mean = F.avg("value").over(part)
     sd = F.stddev_pop("value").over(part)
     z = F.when(sd > 0, (F.col("value") - mean) / sd).otherwise(F.lit(0.0))
@@ -158,14 +159,18 @@ def expanding_cv_folds(series: DataFrame, n_folds: int = 3, keys: Sequence[str]
 
 
 def clip_wide(wide: DataFrame, features: Sequence[str], keys: Sequence[str] = SERIES_KEYS, cap: float | None = CLIP_CAP) -> DataFrame:
-    """``clip_outliers_iqr`` on a wide frame: all quartiles come from one window pass."""
+    """``clip_outliers_iqr`` on a wide frame: all quartiles come from one window pass.
+
+    Missing cells become 0, as ``finite_feature_guard`` counts them, not a clip bound.
+    """
     part = Window.partitionBy(*keys)
     qs = {f: F.percentile(F.col(f).cast("double"), F.array(F.lit(0.25), F.lit(0.75))).over(part) for f in features}
     staged = wide.select("*", *[qs[f].alias(f"_q_{f}") for f in features])
     out = []
     for f in features:
         lower, upper = iqr_bounds(F.col(f"_q_{f}")[0], F.col(f"_q_{f}")[1], cap)
-        out.append(F.least(F.greatest(F.col(f).cast("double"), lower), upper).alias(f))
+        clipped = F.least(F.greatest(F.col(f).cast("double"), lower), upper)
+        out.append(F.when(is_missing(F.col(f)), F.lit(0.0)).otherwise(clipped).alias(f))
     rest = [c for c in wide.columns if c not in features]
     return staged.select(*rest, *out)
 

@@ -10,7 +10,6 @@ Steps count observed rows, not calendar days: a day without sales simply has no
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -118,32 +117,35 @@ def rolling_std_columns(x: str, keys: Sequence[str] = SERIES_KEYS, windows: Sequ
     return out
 
 
-def ewma_depth(span: int, tolerance: float = 2.0**-64) -> int:
-    """Rows whose weight r**i is still above ``tolerance`` of the newest row's weight.
+def with_ewma(series: DataFrame, x: str, keys: Sequence[str] = SERIES_KEYS, spans: Sequence[int] = EWMA_SPANS) -> DataFrame:
+    """Add adjusted exponentially weighted means over all earlier rows of each series.
 
-    Older rows change the adjusted mean by less than one part in 2**64 (below a double's
-    precision), so a frame of this many rows gives the all-history value.
+    sum r**i x[t-i] / sum r**i with r = 1 - 2/(span+1).  A null keeps its place: it adds to
+    neither sum, and older values weigh less by its step.  Null until a value exists.  One
+    pass per series carries both sums.
     """
-    r = 1.0 - 2.0 / (span + 1.0)
-    return int(math.ceil(math.log(tolerance) / math.log(r))) + 1
+    rest = [c for c in series.columns if c not in keys and c != "date"]
+    rows = F.sort_array(F.collect_list(F.struct("date", *rest)))
+    whole = series.groupBy(*keys).agg(rows.alias("rows"))
 
+    def means(span: int) -> Column:
+        r = F.lit(1.0 - 2.0 / (span + 1.0))
+        start = F.struct(
+            F.lit(0.0).alias("total"), F.lit(0.0).alias("weight"), F.array().cast("array<double>").alias("out")
+        )
 
-def ewma_columns(x: str, keys: Sequence[str] = SERIES_KEYS, spans: Sequence[int] = EWMA_SPANS) -> list[Column]:
-    """Adjusted exponentially weighted means: sum r**i x[t-i] / sum r**i, r = 1 - 2/(span+1).
+        def step(state: Column, row: Column) -> Column:
+            total = state["total"] * r + F.coalesce(row[x].cast("double"), F.lit(0.0))
+            weight = state["weight"] * r + F.when(row[x].isNull(), F.lit(0.0)).otherwise(F.lit(1.0))
+            mean = F.when(weight > 0, total / weight)
+            return F.struct(total.alias("total"), weight.alias("weight"), F.concat(state["out"], F.array(mean)).alias("out"))
 
-    The numerator is a left fold (acc * r + x) over the trailing frame; the denominator is
-    the geometric sum for the frame's length.
-    """
-    out = []
-    for s in spans:
-        r = 1.0 - 2.0 / (s + 1.0)
-        frame = _w(keys).rowsBetween(1 - ewma_depth(s), 0)
-        values = F.collect_list(F.col(x).cast("double")).over(frame)
-        numerator = F.aggregate(values, F.lit(0.0), lambda acc, v: acc * F.lit(r) + v)
-        m = F.size(values).cast("double")
-        denominator = (F.lit(1.0) - F.pow(F.lit(r), m)) / F.lit(1.0 - r)
-        out.append((numerator / denominator).alias(f"{x}_ewma_{s}"))
-    return out
+        return F.aggregate("rows", start, step, lambda state: state["out"])
+
+    names = [f"{x}_ewma_{s}" for s in spans]
+    whole = whole.select(*keys, "rows", *[means(s).alias(n) for s, n in zip(spans, names)])
+    each = whole.select(*keys, F.explode(F.arrays_zip("rows", *names)).alias("r"))
+    return each.select(*keys, "r.rows.date", *[F.col("r.rows")[c].alias(c) for c in rest], *[F.col("r")[n].alias(n) for n in names])
 
 
 def rate_of_change_columns(x: str, keys: Sequence[str] = SERIES_KEYS, lags: Sequence[int] = ROC_LAGS) -> list[Column]:
@@ -180,13 +182,13 @@ def window_feature_names(x: str) -> list[str]:
 
 def raw_features(series: DataFrame, x: str = "daily_revenue", keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
     """Series rows with the 15 window features (unfilled) and the 7 calendar features."""
-    return series.select(
+    return with_ewma(series, x, keys).select(
         *keys,
         "date",
         *METRICS,
         *lag_columns(x, keys),
         *moving_average_columns(x, keys),
-        *ewma_columns(x, keys),
+        *[f"{x}_ewma_{s}" for s in EWMA_SPANS],
         *rolling_std_columns(x, keys),
         *rate_of_change_columns(x, keys),
         *calendar_columns(keys),
@@ -218,8 +220,8 @@ def model_feature_names(x: str = "daily_revenue") -> list[str]:
 
 def forecast_horizon(series: DataFrame, days: int = 30, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
     """The ``days`` calendar days after each series' last date, numbered from 1."""
-    if not 1 <= days <= 366:
-        raise ValueError("days must be between 1 and 366")
+    if not 7 <= days <= 90:
+        raise ValueError("days must be between 7 and 90")
     last = series.groupBy(*keys).agg(F.max("date").alias("_last"))
     steps = last.select(*keys, "_last", F.explode(F.sequence(F.lit(1), F.lit(days))).alias("step"))
     return steps.select(*keys, F.date_add(F.col("_last"), F.col("step")).alias("date"), F.col("step").cast("int"))

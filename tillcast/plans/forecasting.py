@@ -67,7 +67,7 @@ def moving_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ewma_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _series(spark, tables_dir).select(*KEYS, "date", *series.ewma_columns(X))
+    return series.with_ewma(_series(spark, tables_dir), X).select(*KEYS, "date", *[f"{X}_ewma_{s}" for s in series.EWMA_SPANS])
 
 
 def rolling_std(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -115,26 +115,14 @@ def _report_root(spark: SparkSession, tables_dir: str, job: str) -> str:
     return f"{checkpoint_root(spark)}/tillcast-reports/{job}-{key}"
 
 
-def _snapshot(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, str]:
-    """Pin the fact table and its version token together.
+def _is_current(out: Warehouse, token: str) -> bool:
+    """Whether a finished refresh left its marker with this token."""
+    return out.exists("refreshed") and out.read("refreshed").first()["token"] == token
 
-    The facts are read once and checkpointed, so every report of a refresh sees the same
-    rows even if a load appends meanwhile; the token is computed from that same copy.
-    """
-    fact = read_table(spark, tables_dir, "fact_sales").checkpoint(eager=True)
-    version = audit.data_version(fact).first()["version"]
-    return fact, version
-
-
-def _stored_version(spark: SparkSession, out: Warehouse, table: str) -> str | None:
-    if not out.exists(table):
-        return None
-    row = out.read(table).select(F.max("data_version").alias("v")).first()
-    return row["v"] if row else None
 
-
-def _current_version(spark: SparkSession, tables_dir: str) -> str:
-    return audit.data_version(read_table(spark, tables_dir, "fact_sales")).first()["version"]
+def _finish(spark: SparkSession, out: Warehouse, token: str) -> None:
+    """Mark the refresh as complete; written after every report."""
+    out.overwrite("refreshed", spark.createDataFrame([(token,)], "token string"))
 
 
 def refresh_sales_report(spark: SparkSession, tables_dir: str, out_root: str, **slice_args) -> DataFrame:
@@ -144,8 +132,10 @@ def refresh_sales_report(spark: SparkSession, tables_dir: str, out_root: str, **
     profit_status_distribution, each with a ``data_version`` column.  Returns the KPIs.
     """
     out = Warehouse(spark, out_root)
-    if _stored_version(spark, out, "sales_kpis") != _current_version(spark, tables_dir):
-        fact, version = _snapshot(spark, tables_dir)
+    fact = read_table(spark, tables_dir, "fact_sales")
+    version = audit.data_version(fact).first()["version"]
+    token = f"{version} {sorted(slice_args.items())}"
+    if not _is_current(out, token):
         view = sales.slice_sales(_view(spark, tables_dir, fact), **slice_args)
         reports = {
             "daily_trend": sales.daily_trend(view),
@@ -156,6 +146,7 @@ def refresh_sales_report(spark: SparkSession, tables_dir: str, out_root: str, **
         }
         for name, df in reports.items():
             out.overwrite(name, df.withColumn("data_version", F.lit(version)))
+        _finish(spark, out, token)
     return out.read("sales_kpis").drop("data_version")
 
 
@@ -166,8 +157,9 @@ def refresh_product_report(spark: SparkSession, tables_dir: str, out_root: str)
     low_performers and category_revenue_share.  Returns the rollup.
     """
     out = Warehouse(spark, out_root)
-    if _stored_version(spark, out, "product_rollup") != _current_version(spark, tables_dir):
-        fact, version = _snapshot(spark, tables_dir)
+    fact = read_table(spark, tables_dir, "fact_sales")
+    version = audit.data_version(fact).first()["version"]
+    if not _is_current(out, version):
         rollup = _rollup(spark, tables_dir, fact)
         out.overwrite("product_rollup", rollup.withColumn("data_version", F.lit(version)))
         rollup = out.read("product_rollup").drop("data_version")
@@ -182,6 +174,7 @@ def refresh_product_report(spark: SparkSession, tables_dir: str, out_root: str)
         }
         for name, df in reports.items():
             out.overwrite(name, df.withColumn("data_version", F.lit(version)))
+        _finish(spark, out, version)
     return out.read("product_rollup").drop("data_version")
 
 

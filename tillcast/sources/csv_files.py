@@ -11,12 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillcast.sources.profiles import CSV_PROFILE, SourceProfile
-
 # Header of the order exports, in file order.
 EXPORT_HEADER = (
     "order_id",
@@ -39,7 +37,7 @@ EXPORT_HEADER = (
 
 _NEVER_NULL_TOKEN = "\u0000"
 CSV_OPTIONS = {
-    "header": "true",
+    "header": "false",
     "multiLine": "true",
     "escape": '"',
     "encoding": "UTF-8",
@@ -49,8 +47,16 @@ CSV_OPTIONS = {
 }
 
 
-def text_schema(columns: Sequence[str]) -> T.StructType:
-    return T.StructType([T.StructField(c, T.StringType()) for c in columns])
+# Other spellings under which exports name a column, beside "Order Date" for order_date.
+OTHER_NAMES = {"order_id": ("Order ID",), "sub_category": ("Sub-Category", "subcategory"), "sales": ("revenue",)}
+REQUIRED = ("order_id", "order_date", "quantity", "sales")
+# Value of cells whose column an export lacks; other columns are null then.
+ABSENT = {"discount": "0.0", "profit": "0.0"}
+MAX_COLUMNS = 64
+
+
+def header_names(column: str) -> list[str]:
+    return [column, column.replace("_", " ").title(), *OTHER_NAMES.get(column, ())]
 
 
 def decoded_file_path() -> F.Column:
@@ -58,40 +64,49 @@ def decoded_file_path() -> F.Column:
     return F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), r"\+", "%2B"))
 
 
-def with_file(df: DataFrame) -> DataFrame:
-    return df.select(decoded_file_path().alias("src_file"), *[F.col(c) for c in df.columns])
-
-
-def with_line_position(df: DataFrame) -> DataFrame:
-    """Add ``line_no``, increasing with the line order inside each file (static frames only)."""
-    cols = [c for c in df.columns if c != "src_file"]
-    return df.select("src_file", F.monotonically_increasing_id().alias("line_no"), *cols)
+def _cells(reader, path: str) -> DataFrame:
+    """(src_file, cells): every line, header included, as an array of text."""
+    schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(MAX_COLUMNS)])
+    raw = reader.options(**CSV_OPTIONS).schema(schema).csv(path)
+    return raw.select(decoded_file_path().alias("src_file"), F.array(*raw.columns).alias("cells"))
 
 
-def with_position(df: DataFrame) -> DataFrame:
-    return with_line_position(with_file(df))
+def name_columns(lines: DataFrame, columns: Sequence[str] = EXPORT_HEADER, required: Sequence[str] = REQUIRED) -> DataFrame:
+    """Lines of a static frame as (src_file, line_no, columns), found by each file's own header.
 
-
-def read_order_csv(spark: SparkSession, path: str, columns: Sequence[str] = EXPORT_HEADER) -> DataFrame:
+    Columns may come in any order among others; of two that match, the leftmost counts.  A
+    file without a required column stops the job, naming file and column.
+    """
+    placed = lines.select("src_file", F.monotonically_increasing_id().alias("line_no"), "cells")
+    in_file = Window.partitionBy("src_file").orderBy("line_no")
+    placed = placed.withColumn("header", F.first("cells").over(in_file)).withColumn("n", F.row_number().over(in_file))
+
+    def place(column: str) -> F.Column:
+        hits = F.transform("header", lambda h: F.coalesce(F.trim(h).isin(header_names(column)), F.lit(False)))
+        return F.array_position(hits, F.lit(True)).cast("int")
+
+    lacking = F.array_compact(F.array(*[F.when(place(c) == 0, F.lit(c)) for c in required]))
+    message = F.concat(F.col("src_file"), F.lit(" is missing required column(s): "), F.array_join(lacking, ", "))
+    complete = F.when(F.size(lacking) > 0, F.raise_error(message).cast("boolean")).otherwise(F.lit(True))
+    cells = [
+        F.when(place(c) == 0, F.lit(ABSENT.get(c)).cast("string")).otherwise(F.get("cells", place(c) - 1)).alias(c) for c in columns
+    ]
+    return placed.where(complete).where("n > 1").select("src_file", "line_no", *cells)
+
+
+def read_order_csv(
+    spark: SparkSession, path: str, columns: Sequence[str] = EXPORT_HEADER, required: Sequence[str] = REQUIRED
+) -> DataFrame:
     """Batch read of a folder (or glob) of export files as text plus (src_file, line_no)."""
-    raw = spark.read.options(**CSV_OPTIONS).schema(text_schema(columns)).csv(path)
-    return with_position(raw)
+    return name_columns(_cells(spark.read, path), columns, required)
 
 
-def stream_order_csv(spark: SparkSession, path: str, columns: Sequence[str] = EXPORT_HEADER, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of export files as they land in ``path`` (with ``src_file``).
+def stream_order_csv(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming read of export files as they land in ``path``, as (src_file, cells).
 
-    Add the line position per micro-batch with ``with_line_position``.
+    Name the columns per micro-batch with ``name_columns``.
     """
-    reader = spark.readStream.options(**CSV_OPTIONS).schema(text_schema(columns))
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return with_file(reader.csv(path))
-
-
-def check_header(df: DataFrame, profile: SourceProfile = CSV_PROFILE) -> None:
-    """Fail naming every required column the export lacks."""
-    required = [profile.columns[c] for c in ("order_id", "order_date", "quantity", "revenue")]
-    missing = [c for c in required if c not in df.columns]
-    if missing:
-        raise ValueError(f"CSV export is missing required column(s): {', '.join(missing)}")
+    return _cells(reader, path)

@@ -190,6 +190,6 @@ def read_sheet_exports(spark: SparkSession, path: str) -> DataFrame:
     ``sheet_name`` is the file name without extension; ``row_no`` keeps the row order.
     Blank cells arrive as empty strings, as a sheet export gives them.
     """
-    raw = read_order_csv(spark, path, SHEET_HEADER)
+    raw = read_order_csv(spark, path, SHEET_HEADER, ("order_id", "order_date", "units_sold", "total_revenue"))
     name = F.regexp_extract(F.col("src_file"), r"([^/]*?)(\.[^./]*)?$", 1)
     return raw.select(name.alias("sheet_name"), F.col("line_no").alias("row_no"), *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in SHEET_HEADER])

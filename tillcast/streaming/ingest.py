@@ -13,12 +13,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillcast.operators.cleaning import tag_csv_lines
 from tillcast.operators.star import decode_facts
 from tillcast.plans.loading import run_load
-from tillcast.sources.csv_files import stream_order_csv, with_line_position
+from tillcast.sources.csv_files import name_columns, stream_order_csv
 from tillcast.sources.warehouse import Warehouse
 
 
@@ -36,7 +35,7 @@ def ingest_orders_stream(
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         load_time = dt.datetime.now(dt.timezone.utc)
-        run_load(spark, warehouse, tag_csv_lines(with_line_position(batch)), load_time, load_id=f"stream-{batch_id}")
+        run_load(spark, warehouse, tag_csv_lines(name_columns(batch)), load_time, load_id=f"stream-{batch_id}")
 
     writer = stream.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -49,7 +48,3 @@ def appended_facts(warehouse: Warehouse, before: DataFrame) -> DataFrame:
     new = now.join(before.select("source_order_id"), "source_order_id", "left_anti")
     dims = [warehouse.read(n) for n in ("dim_date", "dim_product", "dim_customer", "dim_region")]
     return decode_facts(new, *dims)
-
-
-def stamp(df: DataFrame) -> DataFrame:
-    return df.withColumn("ingested_at", F.current_timestamp())
