@@ -44,6 +44,7 @@ from tillcast.session import ship_with_functions
 SIZE_STEP = 1.5
 REGIONS = 64
 DIRECT = 16
+SPARE = 5
 
 
 def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
@@ -69,12 +70,13 @@ def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
 
 @lru_cache(maxsize=8)
 def _size_regions(percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Least size of each region, and its number of parts: one more than possible differences."""
+    """Least size of each region, and its number of parts: more than the possible differences."""
     least = [1]
     while len(least) < REGIONS:
         least.append(max(least[-1] + 1, int(np.ceil(least[-1] * SIZE_STEP))))
     largest = np.array(least[1:]) - 1
-    return np.array(least), 2 * largest * (100 - percent) // (100 + percent) + 1
+    differences = 2 * largest * (100 - percent) // (100 + percent)
+    return np.array(least), differences + differences // SPARE + 1
 
 
 def part_keys(shingles: np.ndarray, percent: int) -> Iterator[tuple[int, int, np.ndarray]]:
@@ -86,7 +88,8 @@ def part_keys(shingles: np.ndarray, percent: int) -> Iterator[tuple[int, int, np
         if region > own and size * 100 < int(least[region]) * percent:
             return
         count = int(parts[region])
-        differences = min(size * (100 - percent) // percent, count - 1)
+        most = 2 * (int(least[region + 1]) - 1) * (100 - percent) // (100 + percent)
+        differences = min(size * (100 - percent) // percent, most)
         edges = np.searchsorted(shingles, _edges(count))
         sums = np.zeros(size + 1, np.uint64)
         np.cumsum(mix(shingles), out=sums[1:])
@@ -176,6 +179,20 @@ def _load_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
     return docs.join(ids, "id", "left_semi").mapInArrow(run, "id long, shingles array<long>")
 
 
+def _rarest(sets: DataFrame, percent: int) -> DataFrame:
+    """(rare_id, rare): of each set's rarest shingles, one more than a partner might lack, those not unique.
+
+    Linked sets share at least one of them.
+    """
+    each = sets.select("id", F.size("shingles").alias("n"), F.explode("shingles").alias("e"))
+    held = each.groupBy("e").agg(F.count("*").alias("held")).where("held > 1")
+    ordered = each.join(held, "e", "left").groupBy("id", "n").agg(
+        F.sort_array(F.collect_list(F.struct(F.coalesce("held", F.lit(1)).alias("held"), "e"))).alias("all")
+    )
+    first = F.slice("all", F.lit(1), (F.floor(F.col("n") * (100 - percent) / percent) + 1).cast("int"))
+    return ordered.select(F.col("id").alias("rare_id"), F.filter(first, lambda x: x["held"] > 1)["e"].alias("rare_b"))
+
+
 def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     first = sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a"))
     second = sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b"))
@@ -189,26 +206,36 @@ def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return _with_sets(pairs, sets).select(*pairs.columns, (both * 100 >= union * percent).alias("linked"))
 
 
-def _next_regions(compared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _next_regions(compared: DataFrame, sets: DataFrame, rarest: DataFrame, percent: int) -> DataFrame:
     """Regions of sets that share a difference from their pivot ``a``, one of them not linked to it.
 
-    A set takes part with as many of its rarest differences as a partner might lack, plus one.
+    A set takes part with as many of its differences as a partner might lack, plus one.  Near
+    the pivot these are the rarest; far from it, the rarest shingles of the whole set serve.  Sets that may have partners on both sides of the border take part in both.
     """
     open_ = compared.groupBy("a").agg(F.bool_and("linked").alias("done"), F.count("*").alias("sets"))
     members = compared.join(open_.where("not done and sets > 1").select("a"), "a", "left_semi")
     apart = F.concat(F.array_except("of_a", "of_b"), F.array_except("of_b", "of_a"))
-    found = _with_sets(members, sets).select("a", "b", "rank", "linked", F.size("of_a").alias("n_a"), F.size("of_b").alias("n_b"), apart.alias("apart"))
+    found = _with_sets(members, sets).join(rarest, F.col("b") == F.col("rare_id")).select("rare_b", "a", "b", "rank", "linked", F.size("of_a").alias("n_a"), F.size("of_b").alias("n_b"), apart.alias("apart"))
     n = F.size("apart")
     outside = F.floor(F.col("n_b") * (100 - percent) / percent) + 1
     inside = n - F.floor((n * (100 + percent) + (F.col("n_a") - F.col("n_b")) * (100 - percent)) / (2 * (100 + percent)))
     take = F.least(n, F.greatest(F.when(F.col("linked"), inside).otherwise(outside), F.lit(0))).cast("int")
-    found = stored(found.select("a", "b", "rank", "linked", take.alias("take"), F.explode("apart").alias("e")), "differences")
-    common = found.groupBy("a", "e").agg(F.count("*").alias("held"))
-    ranked = found.join(common, ["a", "e"]).groupBy("a", "b", "rank", "linked", "take").agg(
+    border = F.floor(F.col("n_a") * 3 * (100 - percent) / percent)
+    none = F.array().cast("array<struct<far:boolean,e:bigint>>")
+    marked = lambda values, far: F.transform(values, lambda e: F.struct(F.lit(far).alias("far"), e.alias("e")))
+    close = F.when(n <= border, marked(F.col("apart"), False)).otherwise(none)
+    distant = marked(F.col("rare_b"), True)
+    parts = F.concat(close, F.when(n + outside > border, distant).otherwise(none))
+    found = found.select("a", "b", "rank", "linked", take.cast("int").alias("take"), F.explode(parts).alias("d"))
+    found = stored(found.select("a", "b", "rank", "linked", "take", "d.far", "d.e"), "differences")
+    common = found.where("not far").groupBy("a", "e").agg(F.count("*").alias("held"))
+    ranked = found.where("not far").join(common, ["a", "e"]).groupBy("a", "b", "rank", "linked", "take").agg(
         F.sort_array(F.collect_list(F.struct("held", "e"))).alias("rare")
     )
     rows = ranked.select("a", "b", "rank", "linked", F.explode(F.slice("rare", F.lit(1), F.col("take"))).alias("r")).where("r.held > 1")
-    rows = stored(rows.select(F.xxhash64("a", "r.e").alias("region"), F.col("b").alias("id"), "rank", "linked"), "regions")
+    rows = rows.select("a", "b", "rank", "linked", F.lit(False).alias("far"), "r.e")
+    rows = rows.union(found.where("far").select("a", "b", "rank", "linked", "far", "e"))
+    rows = stored(rows.select(F.xxhash64("a", "far", "e").alias("region"), F.col("b").alias("id"), "rank", "linked"), "regions")
     alive = rows.groupBy("region").agg(F.count("*").alias("sets"), F.bool_and("linked").alias("done"))
     return rows.join(alive.where("sets > 1 and not done"), "region", "left_semi").select("region", "id", "rank")
 
@@ -219,6 +246,7 @@ def find_links(docs: DataFrame, shingled: DataFrame, words: int, percent: int) -
     pairs, regions = stored(pairs, "pairs"), stored(regions, "regions")
     ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).union(regions.select("id")).distinct()
     sets = stored(_load_sets(docs, stored(ids, "ids"), words), "sets")
+    rarest = stored(_rarest(sets.join(regions.select("id").distinct(), "id", "left_semi"), percent), "rarest")
     links = stored(_compare(pairs, sets, percent).where("linked").select("a", "b"), "links")
     direct = 0
     while not regions.isEmpty():
@@ -230,7 +258,7 @@ def find_links(docs: DataFrame, shingled: DataFrame, words: int, percent: int) -
         compared = members.where((F.col("sets") > direct) & (F.col("a") != F.col("id"))).select("a", F.col("id").alias("b"), "rank")
         compared = stored(_compare(compared.distinct(), sets, percent), "compared")
         links = links.union(stored(found.union(compared.where("linked").select("a", "b")), "links"))
-        regions = stored(_next_regions(compared, sets, percent), "regions")
+        regions = stored(_next_regions(compared, sets, rarest, percent), "regions")
         direct = DIRECT
     return links
 
