@@ -12,8 +12,11 @@ The join works in a metric space and never compares all pairs.
   the rest; sets linked to it are in one component.  What is left to find involves a set
   outside the pivot's ball, and by the triangle inequality both partners then differ from
   the pivot in common shingles: these differences, rarest first, form the regions of the next
-  round, until none is left.  From the second round on, regions of at most ``DIRECT`` sets
-  are compared directly.
+  round, until none is left.
+* Components.  Only links between different components matter, so after each round a region
+  whose sets are already in one component is finished.  Where at most ``DIRECT`` sets are
+  outside the region's largest component, they meet the others directly: first by parity
+  sketches, whose distance never exceeds that of the sets, then, if close, as whole sets.
 
 Parts shared by many sets, such as a common passage, are skipped by sets that have enough
 other parts; the count of parts that linked sets must share makes this exact.  Comparisons
@@ -43,7 +46,8 @@ from tillcast.session import ship_with_functions
 
 SIZE_STEP = 1.5
 REGIONS = 64
-DIRECT = 16
+DIRECT = 1000
+SKETCH_BITS = 512
 SPARE = 5
 
 
@@ -165,8 +169,17 @@ def _candidates(shingled: DataFrame, percent: int) -> tuple[DataFrame, DataFrame
     return pairs.select(F.col("id").alias("a"), "b").distinct(), regions
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """Bits that say whether an odd number of shingles fall on them.
+
+    Two sketches differ in at most as many bits as their sets differ in shingles.
+    """
+    held = np.bincount((shingles % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS)
+    return np.packbits((held & 1).astype(np.uint8)).view(np.int64)
+
+
 def _load_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
-    """(id, shingles) of the documents that have a candidate partner."""
+    """(id, shingles, sketch) of the documents that have a candidate partner."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -174,9 +187,12 @@ def _load_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
                 sets = shingle_sets(part.column("text"), words)
                 offsets = pa.array(np.cumsum([0, *map(len, sets)]), pa.int32())
                 values = pa.array(np.concatenate(sets).view(np.int64))
-                yield pa.RecordBatch.from_arrays([part.column("id"), pa.ListArray.from_arrays(offsets, values)], ["id", "shingles"])
+                sketches = pa.array([parity_sketch(s) for s in sets], pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("id"), pa.ListArray.from_arrays(offsets, values), sketches], ["id", "shingles", "sketch"]
+                )
 
-    return docs.join(ids, "id", "left_semi").mapInArrow(run, "id long, shingles array<long>")
+    return docs.join(ids, "id", "left_semi").mapInArrow(run, "id long, shingles array<long>, sketch array<long>")
 
 
 def _rarest(sets: DataFrame, percent: int) -> DataFrame:
@@ -206,14 +222,22 @@ def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return _with_sets(pairs, sets).select(*pairs.columns, (both * 100 >= union * percent).alias("linked"))
 
 
-def _next_regions(compared: DataFrame, sets: DataFrame, rarest: DataFrame, percent: int) -> DataFrame:
+def _with_group(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """``rows`` with ``group``, the component of ``key``; a set without links is its own."""
+    known = groups.select(F.col("id").alias("grouped"), "component")
+    return rows.join(known, F.col(key) == F.col("grouped"), "left").select(*rows.columns, F.coalesce("component", key).alias("group"))
+
+
+def _next_regions(compared: DataFrame, groups: DataFrame, sets: DataFrame, rarest: DataFrame, percent: int) -> DataFrame:
     """Regions of sets that share a difference from their pivot ``a``, one of them not linked to it.
 
+    ``apart`` counts a region's sets outside its largest component, which ``main`` names.
+
     A set takes part with as many of its differences as a partner might lack, plus one.  Near
     the pivot these are the rarest; far from it, the rarest shingles of the whole set serve.  Sets that may have partners on both sides of the border take part in both.
     """
-    open_ = compared.groupBy("a").agg(F.bool_and("linked").alias("done"), F.count("*").alias("sets"))
-    members = compared.join(open_.where("not done and sets > 1").select("a"), "a", "left_semi")
+    open_ = _with_group(compared, groups, "b").groupBy("a").agg(F.bool_and("linked").alias("done"), F.min("group").alias("one"), F.max("group").alias("other"))
+    members = compared.join(open_.where("not done and one <> other").select("a"), "a", "left_semi")
     apart = F.concat(F.array_except("of_a", "of_b"), F.array_except("of_b", "of_a"))
     found = _with_sets(members, sets).join(rarest, F.col("b") == F.col("rare_id")).select("rare_b", "a", "b", "rank", "linked", F.size("of_a").alias("n_a"), F.size("of_b").alias("n_b"), apart.alias("apart"))
     n = F.size("apart")
@@ -236,8 +260,12 @@ def _next_regions(compared: DataFrame, sets: DataFrame, rarest: DataFrame, perce
     rows = rows.select("a", "b", "rank", "linked", F.lit(False).alias("far"), "r.e")
     rows = rows.union(found.where("far").select("a", "b", "rank", "linked", "far", "e"))
     rows = stored(rows.select(F.xxhash64("a", "far", "e").alias("region"), F.col("b").alias("id"), "rank", "linked"), "regions")
-    alive = rows.groupBy("region").agg(F.count("*").alias("sets"), F.bool_and("linked").alias("done"))
-    return rows.join(alive.where("sets > 1 and not done"), "region", "left_semi").select("region", "id", "rank")
+    rows = _with_group(rows, groups, "id")
+    held = rows.groupBy("region", "group").agg(F.count("*").alias("sets"), F.bool_and("linked").alias("done"))
+    alive = held.groupBy("region").agg(
+        F.max_by("group", F.struct("sets", "group")).alias("main"), (F.sum("sets") - F.max("sets")).alias("apart"), F.bool_and("done").alias("done")
+    )
+    return rows.join(alive.where("apart > 0 and not done").drop("done"), "region").select("region", "id", "rank", "group", "main", "apart")
 
 
 def find_links(docs: DataFrame, shingled: DataFrame, words: int, percent: int) -> DataFrame:
@@ -248,21 +276,37 @@ def find_links(docs: DataFrame, shingled: DataFrame, words: int, percent: int) -
     sets = stored(_load_sets(docs, stored(ids, "ids"), words), "sets")
     rarest = stored(_rarest(sets.join(regions.select("id").distinct(), "id", "left_semi"), percent), "rarest")
     links = stored(_compare(pairs, sets, percent).where("linked").select("a", "b"), "links")
-    direct = 0
     while not regions.isEmpty():
-        first = regions.groupBy("region").agg(F.min(F.struct("rank", "id")).alias("pivot"), F.count("*").alias("sets"))
-        members = regions.join(first.select("region", F.col("pivot.id").alias("a"), "sets"), "region")
-        small = members.where(F.col("sets") <= direct).select("region", "id")
-        pairs = small.join(small.withColumnRenamed("id", "b"), "region").where("id < b").select(F.col("id").alias("a"), "b").distinct()
-        found = _compare(pairs, sets, percent).where("linked").select("a", "b")
-        compared = members.where((F.col("sets") > direct) & (F.col("a") != F.col("id"))).select("a", F.col("id").alias("b"), "rank")
-        compared = stored(_compare(compared.distinct(), sets, percent), "compared")
-        links = links.union(stored(found.union(compared.where("linked").select("a", "b")), "links"))
-        regions = stored(_next_regions(compared, sets, rarest, percent), "regions")
-        direct = DIRECT
+        first = regions.groupBy("region").agg(F.min(F.struct("rank", "id"))["id"].alias("a"))
+        compared = regions.join(first, "region").where("a <> id").select("a", F.col("id").alias("b"), "rank").distinct()
+        compared = stored(_compare(compared, sets, percent), "compared")
+        links, groups = _merged(links.union(compared.where("linked").select("a", "b")))
+        regions = stored(_next_regions(compared, groups, sets, rarest, percent), "regions")
+
+        met = _meetings(regions.where(F.col("apart") <= DIRECT), sets, percent)
+        links = stored(links.union(_compare(met, sets, percent).where("linked").select("a", "b")), "links")
+        regions = regions.where(F.col("apart") > DIRECT).select("region", "id", "rank")
     return links
 
 
+def _meetings(regions: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different components in a region whose sketches are close enough for a link."""
+    sketches = sets.select("id", F.size("shingles").alias("n"), *[F.col("sketch")[k].alias(f"s{k}") for k in range(SKETCH_BITS // 64)])
+    members = regions.join(sketches, "id")
+    outside = members.where("group <> main").drop("main", "rank", "apart")
+    outside = outside.select("region", *[F.col(c).alias(f"other_{c}") for c in outside.columns if c != "region"])
+    differ = sum((F.bit_count(F.col(f"s{k}").bitwiseXOR(F.col(f"other_s{k}"))) for k in range(SKETCH_BITS // 64)), F.lit(0))
+    close = differ * (100 + percent) <= (F.col("n") + F.col("other_n")) * (100 - percent)
+    met = members.join(outside, "region").where((F.col("group") != F.col("other_group")) & close)
+    return met.select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct()
+
+
+def _merged(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One link from each set to the smallest of its component, and the components."""
+    groups = connected_components(links)
+    return groups.where("id <> component").select(F.col("id").alias("a"), F.col("component").alias("b")), groups
+
+
 def group_near_duplicates(
     docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80
 ) -> DataFrame:
