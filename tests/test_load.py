@@ -6,10 +6,12 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tillcast.operators import cleaning, sales, star
+from tillcast.plans import loading
 from tillcast.plans.loading import run_load
 from tillcast.sources.warehouse import Warehouse
 from tillcast.tables import WAREHOUSE_TABLES
@@ -119,3 +121,19 @@ def test_whole_table_load_is_idempotent(spark):
     assert facts.count() == facts.select("source_order_id").distinct().count()
     orphans = facts.join(wh.read("dim_product").select(F.col("id").alias("product_id")), "product_id", "left_anti")
     assert orphans.count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_figures_by_source_agree_with_single_loads(spark, folder):
+    d = data_dir(folder)
+    stats = {r["source"]: r for r in loading.load_statistics_by_source(spark, d).collect()}
+    assert set(stats) == {"order_lines", "bucket_rows", "sheet_rows"}
+    assert all(r["validated"] == r["inserted"] + r["skipped"] + r["errors"] for r in stats.values())
+    assert tuple(stats["order_lines"])[1:] == tuple(loading.load_statistics(spark, d).first())
+    assert sum(r["inserted"] for r in stats.values()) == loading.multi_source_orders_load(spark, d).count()
+
+    rejects = loading.load_rejects_by_source(spark, d)
+    lines = rejects.where("source like 'CSV Local: %'").select("location", "position", "order_id", "reason")
+    single = loading.load_rejects(spark, d)
+    assert lines.exceptAll(single).isEmpty() and single.exceptAll(lines).isEmpty()
+    assert rejects.count() == sum(r["extracted"] - r["validated"] + r["errors"] for r in stats.values())

@@ -174,3 +174,21 @@ def executive_totals(view: DataFrame) -> DataFrame:
         dollars(F.col("total_revenue")).alias("revenue_text"),
         dollars(F.col("total_profit")).alias("profit_text"),
     )
+
+
+def customer_retention(fact_sales: DataFrame, dim_customer: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Per month of first purchase and months since: customers who bought, their revenue and share.
+
+    Facts shrink to one row per customer and month before anything else moves.
+    """
+    days = dim_date.select(F.col("id").alias("date_id"), F.trunc("date", "month").alias("month"))
+    known = dim_customer.select(F.col("id").alias("customer_id"))
+    bought = fact_sales.join(days, "date_id").groupBy("customer_id", "month").agg(F.sum("revenue").alias("revenue"))
+    bought = bought.join(known, "customer_id", "left_semi")
+    bought = bought.withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id")))
+    later = F.months_between("month", "cohort").cast("int")
+    cells = bought.groupBy("cohort", later.alias("months_later")).agg(
+        F.count("*").alias("customers"), F.sum("revenue").alias("revenue")
+    )
+    size = F.max("customers").over(Window.partitionBy("cohort"))
+    return cells.select("cohort", "months_later", "customers", "revenue", (F.col("customers") / size).alias("share"))

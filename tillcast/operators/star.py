@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.text import brand_of
-from tillcast.operators.cleaning import loadable_rows, valid_rows
+from tillcast.operators.cleaning import loadable_rows, rejected_rows, valid_rows
 
 ORDER_POSITION = ("src_rank", "src_pos")
 FACT_OUTPUT = (
@@ -168,6 +168,62 @@ def load_rejects(tagged: DataFrame, position: tuple[str, ...] = ("src_file", "li
     )
 
 
+def rejects_by_source(tagged: DataFrame) -> DataFrame:
+    """Rejected rows of all sources: source label, file, object or sheet, row position, raw order id, reason."""
+    return rejected_rows(tagged).select(
+        "source",
+        F.concat_ws("/", "src_pos.p1", "src_pos.p2").alias("location"),
+        F.col("src_pos.p3").alias("position"),
+        F.col("raw_order_id").alias("order_id"),
+        F.col("reject_reason").alias("reason"),
+    )
+
+
+def statistics_by_source(tagged: DataFrame, new: DataFrame) -> DataFrame:
+    """(src_rank, extracted, validated, inserted, skipped, errors) of each source that has rows."""
+    error = F.col("reject_reason") == "missing_order_id"
+    counts = tagged.groupBy("src_rank").agg(
+        F.count("*").alias("extracted"),
+        F.count_if(F.col("reject_reason").isNull() | error).alias("validated"),
+        F.count_if(error).alias("errors"),
+    )
+    inserted = new.groupBy("src_rank").agg(F.count("*").alias("inserted"))
+    inserted_n = F.coalesce("inserted", F.lit(0).cast("bigint"))
+    return counts.join(inserted, "src_rank", "left").select(
+        "src_rank", "extracted", "validated", inserted_n.alias("inserted"),
+        (F.col("validated") - F.col("errors") - inserted_n).alias("skipped"), "errors",
+    )
+
+
+def order_revenue_gap(clean: DataFrame, fact_sales: DataFrame) -> DataFrame:
+    """Each order's full revenue and quantity beside what a load keeps of it, one line.
+
+    An order is the clean lines of the file that first names it; copies of a line count once.
+    """
+    lines = clean.where("order_id is not null").groupBy("order_id", "src_file", "line_no").agg(
+        F.first("revenue").alias("revenue"), F.first("quantity").cast("bigint").alias("quantity")
+    )
+    files = lines.groupBy("order_id", "src_file").agg(
+        F.count("*").alias("lines"),
+        F.sum("revenue").alias("order_revenue"),
+        F.sum("quantity").alias("order_quantity"),
+        F.min_by(F.struct("revenue", "quantity"), "line_no").alias("first"),
+    )
+    order = F.struct("lines", "order_revenue", "order_quantity", "first")
+    orders = files.groupBy("order_id").agg(F.min_by(order, "src_file").alias("o")).select("order_id", "o.*")
+    stored = fact_sales.select(
+        F.col("source_order_id").alias("order_id"), F.col("revenue").alias("stored_revenue"),
+        F.col("quantity").cast("bigint").alias("stored_quantity"), F.lit(True).alias("stored"),
+    )
+    there = F.col("stored").isNotNull()
+    return orders.join(stored, "order_id", "left").select(
+        "order_id", "lines", "order_revenue", "order_quantity",
+        F.when(there, F.col("stored_revenue")).otherwise(F.col("first.revenue")).alias("kept_revenue"),
+        F.when(there, F.col("stored_quantity")).otherwise(F.col("first.quantity")).alias("kept_quantity"),
+        there.alias("already_stored"),
+    )
+
+
 def decode_facts(facts: DataFrame, dim_date: DataFrame, dim_product: DataFrame, dim_customer: DataFrame, dim_region: DataFrame) -> DataFrame:
     """Stored facts with their natural keys (order date, product, customer, location)."""
     d = dim_date.select(F.col("id").alias("date_id"), F.col("date").alias("order_date"))

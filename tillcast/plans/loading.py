@@ -141,6 +141,25 @@ def load_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return star.load_rejects(tagged_order_lines(spark, tables_dir))
 
 
+def load_rejects_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every row that a load of all three sources rejects, with its source, place and reason."""
+    return star.rejects_by_source(tagged_all_sources(spark, tables_dir))
+
+
+def load_statistics_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counters of a load of all three sources, one row per source, also for an empty one."""
+    tagged = tagged_all_sources(spark, tables_dir).select("src_rank", "src_pos", "order_id", "reject_reason")
+    found = star.statistics_by_source(tagged, star.new_facts(tagged, read_table(spark, tables_dir, "fact_sales")))
+    names = spark.createDataFrame([(p.rank, p.name) for p in PROFILES], "src_rank int, name string")
+    counts = [F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in ("extracted", "validated", "inserted", "skipped", "errors")]
+    return names.join(found, "src_rank", "left").select(F.col("name").alias("source"), *counts)
+
+
+def order_revenue_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the one-line-per-order rule leaves out of each exported order."""
+    return star.order_revenue_gap(clean_order_lines(spark, tables_dir), read_table(spark, tables_dir, "fact_sales"))
+
+
 # ---------------------------------------------------------------- a real load
 
 

@@ -186,3 +186,8 @@ def sales_report_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 def product_report_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Product dashboard, kept in the shared report folder."""
     return refresh_product_report(spark, tables_dir, _report_root(spark, tables_dir, "products"))
+
+
+def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Of the customers who first bought in a month, how many buy again in each later month."""
+    return sales.customer_retention(*[read_table(spark, tables_dir, t) for t in ("fact_sales", "dim_customer", "dim_date")])
