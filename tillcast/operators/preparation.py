@@ -129,15 +129,20 @@ def standardize(long: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame
     return long.select(*keys, "feature", "date", z.alias("value"))
 
 
-def chronological_split(series: DataFrame, test_size: float = 0.2, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
-    """'train' for the first floor(n * (1 - test_size)) rows of each series by date, else 'test'."""
+def chronological_split(
+    series: DataFrame, test_size: float = 0.2, keys: Sequence[str] = SERIES_KEYS, keep: Sequence[str] = ()
+) -> DataFrame:
+    """'train' for the first floor(n * (1 - test_size)) rows of each series by date, else 'test'.
+
+    Columns named in ``keep`` stay.
+    """
     w = Window.partitionBy(*keys).orderBy("date")
     n = F.count(F.lit(1)).over(Window.partitionBy(*keys))
     pos = F.row_number().over(w) - 1
-    staged = series.select(*keys, "date", pos.cast("int").alias("position"), n.alias("_n"))
+    staged = series.select(*keys, "date", *keep, pos.cast("int").alias("position"), n.alias("_n"))
     cut = F.floor(F.col("_n").cast("double") * F.lit(1.0 - test_size))
     return staged.select(
-        *keys, "date", "position", F.when(F.col("position") < cut, F.lit("train")).otherwise(F.lit("test")).alias("split")
+        *keys, "date", *keep, "position", F.when(F.col("position") < cut, F.lit("train")).otherwise(F.lit("test")).alias("split")
     )
 
 

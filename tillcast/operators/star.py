@@ -13,6 +13,8 @@ or sort-merge plans by size.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -100,10 +102,9 @@ def new_dim_dates(tagged: DataFrame, dim_date: DataFrame) -> DataFrame:
     return new.select("date", *calendar_of(F.col("date")))
 
 
-def first_line_per_order(tagged: DataFrame) -> DataFrame:
-    """The first valid row of each trimmed order id (rows with a null id excluded)."""
-    values = [c for c in tagged.columns if c not in ("order_id", *ORDER_POSITION)] + list(ORDER_POSITION)
-    return first_by_key(loadable_rows(tagged), ["order_id"], values)
+def first_line_per_order(tagged: DataFrame, values: Sequence[str]) -> DataFrame:
+    """``values`` of the first valid row of each trimmed order id (rows with a null id excluded)."""
+    return first_by_key(loadable_rows(tagged), ["order_id"], list(values))
 
 
 def stored_order_ids(fact_sales: DataFrame) -> DataFrame:
@@ -116,7 +117,7 @@ def new_facts(tagged: DataFrame, fact_sales: DataFrame) -> DataFrame:
     The order id is the shuffle key of both the first-row aggregate and the stored-id
     anti-join, so the aggregate's partitioning is reused and only the stored ids move.
     """
-    firsts = first_line_per_order(tagged)
+    firsts = first_line_per_order(tagged, [c for c in ("src_rank", *FACT_OUTPUT) if c in tagged.columns])
     fresh = firsts.join(stored_order_ids(fact_sales), "order_id", "left_anti")
     return fresh.withColumnRenamed("order_id", "source_order_id")
 
@@ -132,26 +133,19 @@ def resent_orders(tagged: DataFrame, fact_sales: DataFrame) -> DataFrame:
     return lines.join(stored, "order_id", "inner").select("order_id", "lines", "stored_created_at")
 
 
-def load_statistics(tagged: DataFrame, new: DataFrame, extracted: DataFrame | None = None) -> DataFrame:
+def load_statistics(tagged: DataFrame, new: DataFrame) -> DataFrame:
     """extracted, validated, inserted, skipped and error counts of one load.
 
     validated = inserted + skipped + errors, and extracted - validated = rejected rows.
-    ``extracted`` defaults to the tagged frame itself (one row per input row).
     """
-    base = tagged if extracted is None else extracted
+    error = F.col("reject_reason") == "missing_order_id"
     counts = tagged.agg(
-        F.count_if(F.col("reject_reason").isNull() | (F.col("reject_reason") == "missing_order_id")).alias("validated"),
-        F.count_if(F.col("reject_reason") == "missing_order_id").alias("errors"),
-    ).select(F.lit(0).cast("bigint").alias("extracted"), "validated", "errors", F.lit(0).cast("bigint").alias("inserted"))
-    extracted_n = base.agg(F.count(F.lit(1)).alias("extracted")).select(
-        "extracted", *[F.lit(0).cast("bigint").alias(c) for c in ("validated", "errors", "inserted")]
-    )
-    inserted_n = new.agg(F.count(F.lit(1)).alias("inserted")).select(
-        *[F.lit(0).cast("bigint").alias(c) for c in ("extracted", "validated", "errors")], "inserted"
-    )
-    total = counts.unionByName(extracted_n).unionByName(inserted_n).agg(
-        *[F.sum(c).cast("bigint").alias(c) for c in ("extracted", "validated", "errors", "inserted")]
+        F.count("*").alias("extracted"),
+        F.count_if(F.col("reject_reason").isNull() | error).alias("validated"),
+        F.count_if(error).alias("errors"),
     )
+    both = counts.unionByName(new.agg(F.count("*").alias("inserted")), allowMissingColumns=True)
+    total = both.agg(*[F.sum(c).alias(c) for c in ("extracted", "validated", "errors", "inserted")])
     return total.select(
         "extracted",
         "validated",

@@ -8,6 +8,7 @@ one step; ``run_revenue_forecast`` is the whole job, writing its side tables.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,12 @@ def _series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.region_category_series(_cube(spark, tables_dir))
 
 
+def _kept_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The series, at most a row a day each, written once for jobs that read them several times."""
+    checkpoint_root(spark)
+    return _series(spark, tables_dir).checkpoint(eager=True)
+
+
 def _raw_long(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = series.raw_features(_series(spark, tables_dir), X)
     return preparation.to_long(raw, series.window_feature_names(X))
@@ -152,11 +159,9 @@ def gbt_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
 def regression_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores of the seven-observations-back predictor (a naive seasonal baseline)."""
     fm = series.feature_matrix(_series(spark, tables_dir), X)
-    split = preparation.chronological_split(_series(spark, tables_dir), TEST_SIZE)
-    joined = fm.join(split, [fm[k].eqNullSafe(split[k]) for k in KEYS] + [fm["date"] == split["date"]]).select(
-        *[fm[k] for k in KEYS], split["split"], fm[X].alias("actual"), fm[f"{X}_lag_7"].alias("prediction")
-    )
-    return models.regression_metrics(joined, [*KEYS, "split"])
+    split = preparation.chronological_split(fm, TEST_SIZE, keep=(X, f"{X}_lag_7"))
+    scored = split.select(*KEYS, "split", F.col(X).alias("actual"), F.col(f"{X}_lag_7").alias("prediction"))
+    return models.regression_metrics(scored, [*KEYS, "split"])
 
 
 def cross_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -168,18 +173,24 @@ def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ensemble_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = _series(spark, tables_dir)
-    return models.ensemble_forecast(_fitted(spark, tables_dir), s, series.forecast_horizon(s, HORIZON_DAYS), X)
+    return _ensemble(_kept_series(spark, tables_dir))
+
+
+def _ensemble(s: DataFrame, x: str = X, keys: Sequence[str] = KEYS, days: int = HORIZON_DAYS) -> DataFrame:
+    fitted = models.fit_series_models(models.model_input(s, x, keys, TEST_SIZE), series.model_feature_names(x), keys)
+    return models.ensemble_forecast(fitted, s, series.forecast_horizon(s, days, keys), x, keys)
 
 
 def forecast_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return models.forecast_summary(ensemble_forecast(spark, tables_dir), _series(spark, tables_dir), X)
+    s = _kept_series(spark, tables_dir)
+    return models.forecast_summary(_ensemble(s), s, X)
 
 
 def forecast_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tillcast.operators.forecasting import forecast_report as report
 
-    return report(_series(spark, tables_dir), ensemble_forecast(spark, tables_dir), X)
+    s = _kept_series(spark, tables_dir)
+    return report(s, _ensemble(s), X)
 
 
 def adf_stationarity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -201,9 +212,9 @@ def holt_smoothing(spark: SparkSession, tables_dir: str) -> DataFrame:
 def model_scoreboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tillcast.operators.forecasting import model_scoreboard as board
 
-    s = _series(spark, tables_dir)
-    inputs = _inputs(spark, tables_dir)
-    fitted = models.fit_series_models(inputs, series.model_feature_names(X), KEYS)
+    s = _kept_series(spark, tables_dir)
+    inputs = models.model_input(s, X, KEYS, TEST_SIZE)
+    fitted = models.fit_series_models(inputs, series.model_feature_names(X), KEYS).checkpoint(eager=True)
     return board(
         fitted,
         models.cross_validate(inputs, series.model_feature_names(X), KEYS),

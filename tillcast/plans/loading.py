@@ -1,9 +1,9 @@
 """Order-loading jobs over a folder of tables.
 
 Each ``<query>(spark, tables_dir)`` function reads the raw sources and warehouse tables
-of one folder and returns what that step of the load computes, without writing.
-``run_load`` performs a load for real: it appends dimensions, then facts, then records
-the load's counters and rejects, and is safe to rerun.
+of one folder.  Single steps return what they compute, without writing.  The ``*_load``
+jobs append to a new folder on top of those tables and return the new facts.  ``run_load``
+appends dimensions, the load's counters and rejects, then facts, and is safe to rerun.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillcast.functions.text import brand_of
 from tillcast.operators import cleaning, star
 from tillcast.sources.profiles import CANONICAL_COLUMNS, PROFILES
-from tillcast.session import spread
+from tillcast.session import checkpoint_root, scratch_path
 from tillcast.sources.warehouse import Warehouse
 from tillcast.tables import read_table
 
@@ -24,15 +24,15 @@ COMMON_TAGGED = ("src_rank", "src_pos", "source", "raw_order_id", *CANONICAL_COL
 
 
 def tagged_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.tag_csv_lines(spread(read_table(spark, tables_dir, "order_lines")))
+    return cleaning.tag_csv_lines(read_table(spark, tables_dir, "order_lines"))
 
 
 def tagged_bucket_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.tag_bucket_rows(spread(read_table(spark, tables_dir, "bucket_rows")))
+    return cleaning.tag_bucket_rows(read_table(spark, tables_dir, "bucket_rows"))
 
 
 def tagged_sheet_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.tag_sheet_rows(spread(read_table(spark, tables_dir, "sheet_rows")))
+    return cleaning.tag_sheet_rows(read_table(spark, tables_dir, "sheet_rows"))
 
 
 def tagged_all_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,10 +79,8 @@ def new_dim_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def first_line_per_order(spark: SparkSession, tables_dir: str) -> DataFrame:
-    firsts = star.first_line_per_order(tagged_order_lines(spark, tables_dir))
-    return firsts.select(
-        "order_id", "src_file", "line_no", "order_date", "product_name", "customer_name", "quantity", "revenue", "profit"
-    )
+    values = ("src_file", "line_no", "order_date", "product_name", "customer_name", "quantity", "revenue", "profit")
+    return star.first_line_per_order(tagged_order_lines(spark, tables_dir), values)
 
 
 def resent_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,26 +108,28 @@ def source_profile_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-def csv_orders_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """New facts of a CSV load: first clean line per order id not already stored."""
-    new = star.new_facts(tagged_order_lines(spark, tables_dir), read_table(spark, tables_dir, "fact_sales"))
+def _load_on_top(spark: SparkSession, tables_dir: str, tagged: DataFrame) -> DataFrame:
+    """Load ``tagged`` into a new folder on top of the warehouse tables; the facts it added."""
+    new, _ = _load_batch(Warehouse(spark, scratch_path(spark, "load"), base=tables_dir), tagged)
     return star.fact_rows(new)
 
 
+def csv_orders_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the CSV exports: first clean line per order id not already stored."""
+    return _load_on_top(spark, tables_dir, tagged_order_lines(spark, tables_dir))
+
+
 def object_store_orders_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    new = star.new_facts(tagged_bucket_rows(spark, tables_dir), read_table(spark, tables_dir, "fact_sales"))
-    return star.fact_rows(new)
+    return _load_on_top(spark, tables_dir, tagged_bucket_rows(spark, tables_dir))
 
 
 def sheet_orders_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    new = star.new_facts(tagged_sheet_rows(spark, tables_dir), read_table(spark, tables_dir, "fact_sales"))
-    return star.fact_rows(new)
+    return _load_on_top(spark, tables_dir, tagged_sheet_rows(spark, tables_dir))
 
 
 def multi_source_orders_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """New facts when all three sources load in one run; the earlier-ranked source wins an id."""
-    new = star.new_facts(tagged_all_sources(spark, tables_dir), read_table(spark, tables_dir, "fact_sales"))
-    return star.fact_rows(new)
+    """Load all three sources in one run; the earlier-ranked source wins an id."""
+    return _load_on_top(spark, tables_dir, tagged_all_sources(spark, tables_dir))
 
 
 def load_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -149,10 +149,15 @@ def load_rejects_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_statistics_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counters of a load of all three sources, one row per source, also for an empty one."""
     tagged = tagged_all_sources(spark, tables_dir).select("src_rank", "src_pos", "order_id", "reject_reason")
-    found = star.statistics_by_source(tagged, star.new_facts(tagged, read_table(spark, tables_dir, "fact_sales")))
-    names = spark.createDataFrame([(p.rank, p.name) for p in PROFILES], "src_rank int, name string")
+    return _named_statistics(tagged, star.new_facts(tagged, read_table(spark, tables_dir, "fact_sales")), "left")
+
+
+def _named_statistics(tagged: DataFrame, new: DataFrame, how: str) -> DataFrame:
+    """Counters by source name; ``how`` is "left" to list sources without rows too."""
+    names = tagged.sparkSession.createDataFrame([(p.rank, p.name) for p in PROFILES], "src_rank int, name string")
     counts = [F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in ("extracted", "validated", "inserted", "skipped", "errors")]
-    return names.join(found, "src_rank", "left").select(F.col("name").alias("source"), *counts)
+    found = star.statistics_by_source(tagged, new)
+    return names.join(found, "src_rank", how).select(F.col("name").alias("source"), *counts)
 
 
 def order_revenue_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -179,19 +184,26 @@ def run_load(
     load_time: dt.datetime | None = None,
     load_id: str | None = None,
 ) -> DataFrame:
-    """Append one tagged batch to the warehouse and return its load statistics.
+    """Append one tagged batch to the warehouse and return its statistics, one row per source.
 
     Steps: materialise the tagged batch (a reliable checkpoint, so the batch is read
     once and survives executor loss); append unseen product, customer, region and date
-    members; resolve the kept first line of each new order to dimension ids; append the
-    facts stamped with ``load_time``; append the counters to ``load_statistics`` and the
-    rejected rows to ``load_rejects``.  Rerunning the same batch appends no fact.
+    members; append the counters to ``load_statistics`` and the rejected rows to
+    ``load_rejects``; append the kept first line of each new order, resolved to dimension
+    ids and stamped with ``load_time``.  Loading a batch again appends no fact.  A load
+    retried under its ``load_id`` keeps the counters and rejects of its first try: these
+    are written before the facts, so they count what the load inserts in all.
     """
+    return _load_batch(warehouse, tagged, load_time, load_id)[1]
+
+
+def _load_batch(
+    warehouse: Warehouse, tagged: DataFrame, load_time: dt.datetime | None = None, load_id: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The new facts with their natural keys, and the statistics of the load."""
     load_time = load_time or dt.datetime.now(dt.timezone.utc)
     load_id = load_id or load_time.strftime("%Y%m%dT%H%M%S%f")
-    from tillcast.session import checkpoint_root
-
-    checkpoint_root(spark)
+    checkpoint_root(warehouse.spark)
     batch = tagged.checkpoint(eager=True)
 
     dims = {
@@ -227,18 +239,23 @@ def run_load(
         "source",
         F.lit(load_time).cast("timestamp").alias("created_at"),
     )
-    stats = star.load_statistics(batch, new).withColumn("load_id", F.lit(load_id)).checkpoint(eager=True)
-    rejects = batch.where(F.col("reject_reason").isNotNull()).select(
-        F.lit(load_id).alias("load_id"),
-        "source",
-        "src_pos",
-        F.col("raw_order_id").alias("order_id"),
-        F.col("reject_reason").alias("reason"),
-    )
+    stats = _named_statistics(batch, new, "inner").withColumn("load_id", F.lit(load_id))
+    rejects = star.rejects_by_source(batch).withColumn("load_id", F.lit(load_id))
+    _append_once(warehouse, "load_rejects", rejects, load_id)
+    stored = _append_once(warehouse, "load_statistics", stats, load_id)
     warehouse.append("fact_sales", facts)
-    warehouse.append("load_statistics", stats)
-    warehouse.append("load_rejects", rejects)
-    return stats
+    return new, stored
+
+
+def _append_once(warehouse: Warehouse, name: str, rows: DataFrame, load_id: str) -> DataFrame:
+    """Append a load's side rows unless an earlier try stored them; the rows as stored."""
+
+    def stored() -> DataFrame:
+        return warehouse.spark.read.schema(rows.schema).parquet(warehouse.path(name)).where(F.col("load_id") == load_id)
+
+    if not warehouse.exists(name) or stored().isEmpty():
+        warehouse.append(name, rows)
+    return stored()
 
 
 def _resolve_keys(new: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -76,19 +76,6 @@ def ship_with_functions() -> None:
     cloudpickle.register_pickle_by_value(tillcast)
 
 
-def spread(df):
-    """Round-robin a frame over the cluster when its scan yields fewer splits than cores.
-
-    A small raw table stored as one Parquet row group arrives as a single split; the
-    per-row parsing after it would then run in one task.  Large inputs already have
-    many splits, and this returns them unchanged (no shuffle).
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def group_partitions(df) -> int:
     """Partition count for per-group Python work: one task per core at least."""
     spark = df.sparkSession

@@ -4,6 +4,9 @@ Tables live as ``<root>/<name>.parquet`` (a Parquet file or a dataset folder), s
 same reader serves exported snapshots and a warehouse that loads append to.  Appends
 are idempotent by construction: every load anti-joins against what is stored before
 writing, and writes dimensions before facts.
+
+A warehouse may lie on top of a read-only snapshot, ``base``: reads see the rows of both,
+appends only write to ``root``, so a load needs no copy of the tables it adds to.
 """
 
 from __future__ import annotations
@@ -14,14 +17,24 @@ from tillcast.tables import WAREHOUSE_TABLES, read_table, table_path
 
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, base: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.base = base
 
     def path(self, name: str) -> str:
         return table_path(self.root, name)
 
     def read(self, name: str) -> DataFrame:
+        if self.base is None or name not in WAREHOUSE_TABLES:
+            return read_table(self.spark, self.root, name)
+        below = read_table(self.spark, self.base, name)
+        if not self.exists(name):
+            return below
+        return below.unionByName(self.spark.read.schema(below.schema).parquet(self.path(name)))
+
+    def appended(self, name: str) -> DataFrame:
+        """Only the rows that loads added on top of the snapshot."""
         return read_table(self.spark, self.root, name)
 
     def exists(self, name: str) -> bool:
