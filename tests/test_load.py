@@ -137,3 +137,34 @@ def test_figures_by_source_agree_with_single_loads(spark, folder):
     single = loading.load_rejects(spark, d)
     assert lines.exceptAll(single).isEmpty() and single.exceptAll(lines).isEmpty()
     assert rejects.count() == sum(r["extracted"] - r["validated"] + r["errors"] for r in stats.values())
+
+
+def test_retried_load_keeps_its_counts(spark, monkeypatch):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="tillcast-wh-"))
+    for name, df in empty_dims(spark).items():
+        wh.overwrite(name, df)
+    tagged = cleaning.tag_csv_lines(batch(spark))
+    append = wh.append
+
+    def stop_before_facts(name, df):
+        if name == "fact_sales":
+            raise OSError("made-up failure")
+        append(name, df)
+
+    monkeypatch.setattr(wh, "append", stop_before_facts)
+    with pytest.raises(OSError, match="made-up"):
+        run_load(spark, wh, tagged, load_id="one")
+    monkeypatch.undo()
+    for _ in range(2):
+        assert run_load(spark, wh, tagged, load_id="one").first()["inserted"] == 3
+    assert [wh.read(t).count() for t in ("fact_sales", "load_statistics", "load_rejects")] == [3, 1, 3]
+
+
+def test_load_on_top_of_a_snapshot_leaves_it_alone(spark):
+    base, top = (tempfile.mkdtemp(prefix="tillcast-wh-") for _ in range(2))
+    for name, df in empty_dims(spark).items():
+        Warehouse(spark, base).overwrite(name, df)
+    wh = Warehouse(spark, top, base=base)
+    tagged = cleaning.tag_csv_lines(batch(spark))
+    assert [run_load(spark, wh, tagged).first()["inserted"] for _ in range(2)] == [3, 0]
+    assert wh.read("fact_sales").count() == 3 and Warehouse(spark, base).read("fact_sales").isEmpty()

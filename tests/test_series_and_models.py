@@ -8,8 +8,10 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
+from tests.conftest import data_dir
 from tillcast.functions.formatting import round2_half_even
 from tillcast.operators import learners, models, preparation, series, statistical
+from tillcast.plans import forecasting
 
 
 def one_series(spark, values, region="R", category="C", start=dt.date(2020, 1, 1)):
@@ -156,3 +158,11 @@ def test_ewma_keeps_the_place_of_missing_days(spark):
     middle = means([10.0, None, 30.0])
     assert middle[:2] == [10.0, 10.0] and abs(middle[2] - 22.8) < 1e-12
     assert means([None, 4.0]) == [None, 4.0]
+
+
+def test_forecasts_of_every_level(spark):
+    rows = forecasting.level_forecasts(spark, data_dir("sf0.001")).toPandas()
+    found = rows.groupby(["level", "region", "category", "metric"], dropna=False)
+    assert set(rows["level"]) == {"all", "region", "category"} and set(rows["metric"]) == set(series.METRICS)
+    assert (found["date"].nunique() == 30).all() and (found.size() == 30).all()
+    assert (found["forecast"].nunique() == 1).all() and (rows["rf_forecast"] == rows["gb_forecast"]).all()

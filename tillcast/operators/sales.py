@@ -80,10 +80,11 @@ def slice_sales(view: DataFrame, regions=_UNSET, years=_UNSET, categories=_UNSET
 
 def filter_domains(view: DataFrame) -> DataFrame:
     """Distinct regions and categories ascending, years descending, with 1-based positions."""
-    regions = view.select(F.lit("region").alias("domain"), F.col("region").alias("value"), F.lit(0).alias("y"))
-    cats = view.select(F.lit("category").alias("domain"), F.col("category").alias("value"), F.lit(0).alias("y"))
-    years = view.select(F.lit("year").alias("domain"), F.col("year").cast("string").alias("value"), F.col("year").alias("y"))
-    values = regions.unionByName(cats).unionByName(years).where(F.col("value").isNotNull()).distinct()
+    seen = view.select("region", "category", "year").distinct()
+    none = F.lit(0)
+    members = {"region": (F.col("region"), none), "category": (F.col("category"), none), "year": (F.col("year").cast("string"), F.col("year"))}
+    each = [F.struct(F.lit(d).alias("domain"), v.alias("value"), y.cast("int").alias("y")) for d, (v, y) in members.items()]
+    values = seen.select(F.inline(F.array(*each))).where("value is not null").distinct()
     w = Window.partitionBy("domain").orderBy(F.col("y").desc(), F.col("value").asc())
     return values.select("domain", "value", F.row_number().over(w).cast("int").alias("position"))
 

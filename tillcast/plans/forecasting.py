@@ -8,13 +8,12 @@ one step; ``run_revenue_forecast`` is the whole job, writing its side tables.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.operators import models, preparation, series, statistical
-from tillcast.session import checkpoint_root
+from tillcast.session import checkpoint_root, group_partitions, scratch_path
 from tillcast.sources.warehouse import Warehouse
 from tillcast.tables import read_table
 
@@ -22,6 +21,7 @@ KEYS = series.SERIES_KEYS
 X = "daily_revenue"
 HORIZON_DAYS = 30
 TEST_SIZE = 0.2
+LEVEL_KEYS = ("level", *KEYS)
 
 
 def _cube(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,9 +176,47 @@ def ensemble_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _ensemble(_kept_series(spark, tables_dir))
 
 
-def _ensemble(s: DataFrame, x: str = X, keys: Sequence[str] = KEYS, days: int = HORIZON_DAYS) -> DataFrame:
-    fitted = models.fit_series_models(models.model_input(s, x, keys, TEST_SIZE), series.model_feature_names(x), keys)
-    return models.ensemble_forecast(fitted, s, series.forecast_horizon(s, days, keys), x, keys)
+def _ensemble(s: DataFrame) -> DataFrame:
+    fitted = models.fit_series_models(models.model_input(s, X, KEYS, TEST_SIZE), series.model_feature_names(X), KEYS)
+    return models.ensemble_forecast(fitted, s, series.forecast_horizon(s, HORIZON_DAYS), X)
+
+
+def level_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast revenue, quantity and orders of the whole business, each region and each category.
+
+    Days without a value count as 0.  Scores of each series, model and metric are written
+    beside, with the status of series too short to fit; those have no forecast.
+    """
+    keys = [*LEVEL_KEYS]
+    filled = [F.coalesce(m, F.lit(0)).alias(m) for m in series.METRICS]
+    slices = series.daily_series_slices(_cube(spark, tables_dir)).where("level <> 'region_category'")
+    out = Warehouse(spark, scratch_path(spark, "level-forecasts"))
+    s = slices.select(*keys, "date", *filled).repartition(group_partitions(slices), *keys).checkpoint(eager=True)
+    for metric in series.METRICS:
+        inputs = models.model_input(s, metric, keys, TEST_SIZE)
+        fitted = models.fit_series_models(inputs, series.model_feature_names(metric), keys).checkpoint(eager=True)
+        scores = models.regression_metrics(models.predictions(fitted, keys), [*keys, "model", "split"])
+        status = fitted.select(*keys, "model", "status", "n_train")
+        same = [status[k].eqNullSafe(scores[k]) for k in (*keys, "model")]
+        scored = status.join(scores, same, "left").select(status["*"], "split", "rows", "r2", "mae", "mape")
+        out.append("model_scores", scored.withColumn("metric", F.lit(metric)))
+
+        able = fitted.where("status = 'ok'").select(*keys).distinct()
+        known = s.join(able, [s[k].eqNullSafe(able[k]) for k in keys], "left_semi")
+        forecast = models.ensemble_forecast(fitted, known, series.forecast_horizon(known, HORIZON_DAYS, keys), metric, keys)
+        out.append("forecast", forecast.withColumn("metric", F.lit(metric)))
+    return out.read("forecast").select(*keys, "metric", "date", "forecast", "gb_forecast", "lr_forecast", "rf_forecast")
+
+
+def test_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What both forecast models predict for the held-out last days of every series."""
+    rows = models.predictions(_fitted(spark, tables_dir)).where("split = 'test'")
+    of = lambda model: F.max(F.when(F.col("model") == model, F.col("prediction")))
+    return rows.groupBy(*KEYS, "date").agg(
+        series.zero_fill(F.max("actual")).alias("actual"),
+        of(models.RIDGE).alias("lr_prediction"),
+        of(models.GBT).alias("gb_prediction"),
+    )
 
 
 def forecast_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -42,9 +42,7 @@ def ingest_orders_stream(
     return writer.start()
 
 
-def appended_facts(warehouse: Warehouse, before: DataFrame) -> DataFrame:
-    """Facts stored now that were not in ``before`` (a snapshot of stored order ids)."""
-    now = warehouse.read("fact_sales")
-    new = now.join(before.select("source_order_id"), "source_order_id", "left_anti")
+def appended_facts(warehouse: Warehouse) -> DataFrame:
+    """Facts that loads added on top of the warehouse's snapshot, with their natural keys."""
     dims = [warehouse.read(n) for n in ("dim_date", "dim_product", "dim_customer", "dim_region")]
-    return decode_facts(new, *dims)
+    return decode_facts(warehouse.appended("fact_sales"), *dims)
