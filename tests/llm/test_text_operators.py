@@ -81,3 +81,9 @@ def test_repeated_lines(spark):
     out = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r["doc_id"]: r["text"] for r in out} == {1: rows[0][1], 2: "other\n\n--", 3: None, 4: "--"}
     assert line_dedup.drop_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_lines_that_differ_in_numbers_stay(spark):
+    rows = [(1, "kg 12 | 40\nriver mill"), (2, "kg 7\nriver mill 19 37 233 111\n12 40"), (3, "KG 12, 40\n12 40")]
+    out = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["text"] for r in out} == {1: rows[0][1], 2: rows[1][1], 3: "12 40"}
