@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 import pytest
@@ -87,3 +88,36 @@ def test_lines_that_differ_in_numbers_stay(spark):
     rows = [(1, "kg 12 | 40\nriver mill"), (2, "kg 7\nriver mill 19 37 233 111\n12 40"), (3, "KG 12, 40\n12 40")]
     out = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r["doc_id"]: r["text"] for r in out} == {1: rows[0][1], 2: rows[1][1], 3: "12 40"}
+
+
+def edit_distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(last + (x != y), row[j] + 1, row[j - 1] + 1)
+    return row[-1]
+
+
+def test_changed_copies_of_lines_are_found(spark):
+    """Copies with a tenth of their characters changed, or a word, and ones changed a little too much."""
+    draw = random.Random(11)
+    word = lambda: "".join(draw.choices("abcdefghijklmnoprstuvw", k=draw.randrange(2, 10)))
+    first, second = [], []
+    for size in (5, 7, 10, 20, 30, 50, 100):
+        for n in range(12):
+            line = [word() for _ in range(size)]
+            text = copy = " ".join(line)
+            if n % 3 == 0:
+                line[draw.randrange(size)] = word()
+                copy = " ".join(line)
+            else:
+                for at in draw.sample(range(len(text)), int(len(text) * (0.1 if n % 3 == 1 else 0.13))):
+                    copy = copy[:at] + draw.choice("xyzq") + copy[at + 1 :]
+            first.append(text)
+            second.append(copy)
+    docs = spark.createDataFrame([(1, "\n".join(first)), (2, "\n".join(second))], "doc_id long, text string")
+    gone = {(r["id"], r["line"]) for r in line_dedup.repeated_lines(docs).collect()}
+    close = {(2, i) for i, (a, b) in enumerate(zip(first, second, strict=True)) if edit_distance(a, b) <= max(len(a), len(b)) // 10}
+    assert len(close) > 40 and gone <= close
+    assert len(gone) >= 0.98 * len(close)
