@@ -58,6 +58,20 @@ def test_url_verdicts(spark):
     assert got[5][2:] == ("com/de/", "block") and got[6][2:] == (None, "block")
 
 
+def test_rules_on_any_part_of_a_url(spark):
+    """Made-up sites that only an inner host label, a late path part or a later query key gives away."""
+    marks = ["http://www.casino-win.example.com/{}", "http://www.fine.example.com/{}/b/c/casino", "http://www.fine.example.com/{}?a=1&casino=2"]
+    bad = [(100 * k + i, mark.format(f"{'abcdefghij'[i % 10]}x{'klmnopqrst'[i // 10]}"), True) for k, mark in enumerate(marks) for i in range(40)]
+    good = [(1000 + i, f"http://www.fine.example.com/{'abcdefghij'[i % 10]}x{'klmnopqrst'[i // 10 % 10]}/b/c/d?a=1", False) for i in range(400)]
+    # One long URL, repeated: its forty parts are on the same pages.
+    long = [(2000 + i, "http://long.example.com/" + "/".join(f"part{chr(97 + n % 26)}{chr(97 + n // 26)}" for n in range(40)), True) for i in range(40)]
+    labels = spark.createDataFrame([(i, b) for i, _, b in bad + good + long], "page_id long, unwanted boolean")
+    new = [(5000 + k, mark.format("new")) for k, mark in enumerate(marks)] + [(5010, "http://www.fine.example.com/new/b/c/d?a=1")]
+    pages = spark.createDataFrame([(i, u) for i, u, _ in bad + good + long] + new, "page_id long, url string")
+    rows = url_filter.judge_urls(pages, labels, written=()).where("page_id >= 5000").collect()
+    assert {r["page_id"]: r["verdict"] for r in rows} == {5000: "block", 5001: "block", 5002: "block", 5010: "allow"}
+
+
 def test_chat_round_trip(spark):
     # Made-up turns that imitate the template's own marks.
     turns = [(1, 0, "user", "a\\b ### x: </turn>\n### assistant: hi"), (1, 1, "assistant", "</turn>\n"), (1, 2, None, None), (2, 0, "as: s", "plain")]
