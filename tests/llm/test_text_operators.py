@@ -121,3 +121,20 @@ def test_changed_copies_of_lines_are_found(spark):
     close = {(2, i) for i, (a, b) in enumerate(zip(first, second, strict=True)) if edit_distance(a, b) <= max(len(a), len(b)) // 10}
     assert len(close) > 40 and gone <= close
     assert len(gone) >= 0.98 * len(close)
+
+
+def test_rows_that_share_an_id_are_judged_alone(spark, monkeypatch):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(40))
+    rows = [(None, text("a")), (None, text("b")), (1, text("a")), (1, text("c")), (2, text("d")), (2, text("d")), (None, text("d"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([("x", text("a")), ("y", text("e"))], "item_id string, text string")
+    values = lambda df: sorted(((r["doc_id"] or 0, r["text"]) for r in df.collect()))
+    clean = sorted((i or 0, t) for i, t in rows if t != text("a"))
+    assert values(decontamination.remove_contaminated(docs, benchmark)) == clean
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 10)
+    assert values(decontamination.remove_contaminated(docs, benchmark)) == clean
+    assert decontamination.find_contamination(docs, benchmark).where("contaminated").count() == 2
+    assert decontamination.find_contamination(docs, benchmark).count() == len(rows)
+    kept = jaccard_join.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert values(kept) == [(0, text("b")), (1, text("a")), (1, text("c")), (2, text("d"))]

@@ -9,7 +9,8 @@ size, with one scan of the corpus per block.
 
 Defined cases: a null or empty text has no words and is never contaminated; an item with
 fewer words than a window, but not none, is one window; repeated items each count under
-their own id, rows with the same id count once; a null item id is left out; an empty
+their own id, rows with the same id count once; a null item id is left out; documents are
+judged row by row, also if their ids repeat or are null; an empty
 benchmark leaves every document clean.  Further columns are ignored by the report and kept
 by the removal.
 """
@@ -23,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.llm.storage import ROW, numbered, stored
 from tillcast.llm.words import NOT_ALPHANUMERIC, chunks, split_words
 from tillcast.session import ship_with_functions
 
@@ -195,9 +197,11 @@ def find_contamination(
     """
     ship_with_functions()
     source = docs.select(docs[key].alias("key"), docs[text].alias("text"))
-    schema = f"key {source.schema['key'].dataType.simpleString()}, n_words long, matches array<struct<item_id:string,item_at:long,at:long,length:long>>"
+    blocks = _blocks(benchmark, item_key, item_text, window)
+    source = numbered(source, "searched-texts") if len(blocks) > 1 else source.withColumn(ROW, F.lit(0).cast("long"))
+    schema = f"key {source.schema['key'].dataType.simpleString()}, {ROW} long, n_words long, matches array<struct<item_id:string,item_at:long,at:long,length:long>>"
     scans = []
-    for block in _blocks(benchmark, item_key, item_text, window):
+    for block in blocks:
         sent = docs.sparkSession.sparkContext.broadcast(block)
 
         def scan(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
@@ -205,7 +209,8 @@ def find_contamination(
                 for part in chunks(batch, "text"):
                     counts, matches = search(part.column("text"), sent.value, window)
                     yield pa.RecordBatch.from_arrays(
-                        [part.column("key"), pa.array(counts, pa.int64()), matches], ["key", "n_words", "matches"]
+                        [part.column("key"), part.column(ROW), pa.array(counts, pa.int64()), matches],
+                        ["key", ROW, "n_words", "matches"],
                     )
 
         scans.append(source.mapInArrow(scan, schema))
@@ -213,7 +218,7 @@ def find_contamination(
     if len(scans) > 1:
         for more in scans[1:]:
             found = found.union(more)
-        found = found.groupBy("key").agg(
+        found = found.groupBy(ROW, "key").agg(
             F.max("n_words").alias("n_words"), F.flatten(F.collect_list("matches")).alias("matches")
         )
     hit = found.withColumn("n_hit", _hit_words(F.col("matches")))
@@ -227,11 +232,11 @@ def find_contamination(
     )
 
 
-def remove_contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", **options) -> DataFrame:
+def remove_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The documents that are not contaminated, with their columns unchanged."""
-    found = find_contamination(docs, benchmark, key=key, **options)
-    bad = found.where("contaminated").select(F.col(key).alias("contaminated_key")).distinct()
-    return docs.join(bad, docs[key].eqNullSafe(bad["contaminated_key"]), "left_anti")
+    rows = numbered(docs, "numbered-documents")
+    bad = find_contamination(rows, benchmark, key=ROW, **options).where("contaminated").select(ROW)
+    return rows.join(stored(bad, "contaminated"), ROW, "left_anti").drop(ROW)
 
 
 def contamination_report(spark, tables_dir: str) -> DataFrame:

@@ -40,7 +40,7 @@ from pyspark.sql import functions as F
 
 from tillcast.llm.company import with_company
 from tillcast.llm.components import connected_components
-from tillcast.llm.storage import stored
+from tillcast.llm.storage import ROW, numbered, stored
 from tillcast.llm.words import WHITE_SPACE, chunks, mix, split_words
 from tillcast.session import ship_with_functions
 
@@ -331,11 +331,12 @@ def group_near_duplicates(
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", **options) -> DataFrame:
     """One document of each group, the one with the smallest key; columns unchanged.
 
-    Rows that repeat a key stand or fall together; rows without a key stay.
+    Rows are compared and kept one by one, also if keys repeat; a row without a key comes last.
     """
-    found = group_near_duplicates(docs, key=key, **options)
-    extra = stored(found.where(F.col(key) != F.col("component_id")).select(F.col(key).alias("extra_key")), "duplicates")
-    return docs.join(extra, docs[key] == extra["extra_key"], "left_anti")
+    rows = numbered(docs, "numbered-documents")
+    found = group_near_duplicates(rows, key=ROW, **options).join(rows.select(ROW, F.col(key).alias("key")), ROW)
+    first = found.groupBy("component_id").agg(F.min(F.struct(F.col("key").isNull(), "key", ROW))[ROW].alias(ROW))
+    return rows.join(stored(first.select(ROW), "kept-documents"), ROW, "left_semi").drop(ROW)
 
 
 def near_duplicate_report(spark, tables_dir: str) -> DataFrame:

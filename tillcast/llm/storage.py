@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillcast.session import scratch_path
 
+ROW = "stored_row"
+
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write a frame as Parquet under the shared checkpoint folder and read it back.
@@ -16,3 +19,8 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = scratch_path(spark, purpose)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def numbered(df: DataFrame, purpose: str) -> DataFrame:
+    """The rows, stored with a number of their own in ``ROW``: ids may repeat or be null, numbers do not."""
+    return stored(df.withColumn(ROW, F.monotonically_increasing_id()), purpose)
