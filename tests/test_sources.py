@@ -88,6 +88,15 @@ def test_bucket_objects_by_extension(spark):
     assert reasons == {"O-1": None, "O-2": "bad_date", "O-3": None}
 
 
+def test_bucket_csv_with_mixed_date_formats(spark):
+    root = tempfile.mkdtemp(prefix="tillcast-bucket-")
+    dates = ["2024-01-05", "1/15/2024", "15.02.2024", "03.02.2024", "2024-03-01 10:30:00", "1/16/2024 9:05", "soon", ""]
+    write(f"{root}/b/mixed.csv", "order_id,order_date,quantity,revenue\n" + "".join(f"{i},{d},1,10\n" for i, d in enumerate(dates)))
+    tagged = cleaning.tag_bucket_rows(read_bucket_objects(spark, f"{root}/b")).collect()
+    got = {int(r["order_id"]): str(r["order_date"]) for r in tagged if r["reject_reason"] is None}
+    assert got == {0: "2024-01-05", 1: "2024-01-15", 2: "2024-02-15", 3: "2024-02-03", 4: "2024-03-01", 5: "2024-01-16"}
+
+
 def test_unsupported_object_fails(spark):
     root = tempfile.mkdtemp(prefix="tillcast-bucket-")
     write(f"{root}/b/old.xls", b"\xd0\xcf\x11\xe0")

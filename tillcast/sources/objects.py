@@ -10,7 +10,8 @@ the object.
 
 Output rows follow the object-store source profile: ``bucket``, ``object_key``,
 ``row_no`` (0-based data row), text cells, ``order_date`` as a UTC timestamp and the
-measures as doubles, with ``unit_price`` null where an object has no such column.
+measures as doubles, with ``unit_price`` null where an object has no such column.  Dates given
+as text are parsed cell by cell, in the formats of every other source or as ISO timestamps.
 """
 
 from __future__ import annotations
@@ -27,9 +28,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillcast.functions.parse import parse_date
+from tillcast.functions.text import strip_ws
 from tillcast.session import ship_with_functions
 from tillcast.sources.csv_files import read_order_csv
 
+DATE_TEXT = "order_date_text"
 TEXT_FIELDS = ("order_id", "product_name", "category", "sub_category", "customer_name", "city", "country", "region", "segment")
 NUMBER_FIELDS = ("quantity", "revenue", "unit_price", "discount", "profit")
 OBJECT_SCHEMA = T.StructType(
@@ -149,10 +153,14 @@ def _conform(frame: pd.DataFrame, bucket: str, key: str) -> pd.DataFrame:
     for c in TEXT_FIELDS:
         col = pick(c)
         out[c] = col.map(lambda v: None if v is None or (isinstance(v, float) and pd.isna(v)) else str(v))
-    out["order_date"] = pd.to_datetime(pick("order_date"), errors="coerce", utc=True)
+    dates = pick("order_date")
+    text = dates.map(lambda v: isinstance(v, str)).astype(bool)
+    iso = pd.to_datetime(dates.where(text), errors="coerce", utc=True, format="ISO8601")
+    out["order_date"] = iso.where(text, pd.to_datetime(dates.mask(text), errors="coerce", utc=True))
+    out[DATE_TEXT] = dates.where(text, None)
     for c in NUMBER_FIELDS:
         out[c] = pd.to_numeric(pick(c), errors="coerce").astype("float64")
-    return out[[f.name for f in OBJECT_SCHEMA.fields]]
+    return out[[*OBJECT_SCHEMA.names, DATE_TEXT]]
 
 
 def parse_objects(batches):
@@ -175,7 +183,10 @@ def read_bucket_objects(spark: SparkSession, path: str) -> DataFrame:
     """Rows of every object under ``path`` (a bucket URI, folder or glob)."""
     ship_with_functions()
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path", "content")
-    return files.mapInPandas(parse_objects, OBJECT_SCHEMA)
+    rows = files.mapInPandas(parse_objects, T.StructType([*OBJECT_SCHEMA.fields, T.StructField(DATE_TEXT, T.StringType())]))
+    # Midnight in UTC, whatever the session's time zone.
+    day = F.from_utc_timestamp(parse_date(strip_ws(F.col(DATE_TEXT))).cast("timestamp"), F.current_timezone())
+    return rows.withColumn("order_date", F.coalesce("order_date", day)).drop(DATE_TEXT)
 
 
 SHEET_HEADER = (
