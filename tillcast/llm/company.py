@@ -9,14 +9,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
+def _distinct(table: pa.Table, last: tuple | None) -> tuple[pa.Table, tuple | None]:
+    """Of rows sorted by part and id, one of each, ``last`` being the one before them."""
+    if table.num_rows == 0:
+        return table, last
+    parts, ids = table.column("part").to_numpy(), table.column("id").to_numpy()
+    new = np.append((parts[0], ids[0]) != last, (parts[1:] != parts[:-1]) | (ids[1:] != ids[:-1]))
+    return table.filter(pa.array(new)), (parts[-1], ids[-1])
+
+
 def _shared_only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by part, those whose part has company; ``crowded`` from three rows on.
+    """Of rows sorted by part and id, those whose part has several ids; ``crowded`` from three on.
 
     Only the last one or two rows of a batch are held back, however large a group is.
     """
-    held, full = None, None
+    held, full, last = None, None, None
     for batch in batches:
-        table = pa.Table.from_batches([batch] if held is None else [*held.to_batches(), batch])
+        table, last = _distinct(pa.Table.from_batches([batch]), last)
+        table = table if held is None else pa.concat_tables([held, table])
         if table.num_rows == 0:
             continue
         parts = table.column("part").to_numpy()
@@ -36,7 +46,10 @@ def _shared_only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def with_company(rows: DataFrame) -> DataFrame:
-    """The rows whose ``part`` (long) occurs more than once, with ``crowded``: at least three times."""
+    """The rows whose ``part`` (long) occurs with more than one ``id`` (long), repeated rows once.
+
+    ``crowded`` says that it occurs with at least three.
+    """
     kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema)
-    ordered = rows.repartition("part").sortWithinPartitions("part")
+    ordered = rows.repartition("part").sortWithinPartitions("part", "id")
     return ordered.mapInArrow(_shared_only, f"{kinds}, crowded boolean")

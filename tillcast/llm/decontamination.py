@@ -21,10 +21,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.storage import ROW, numbered, stored
+from tillcast.llm.storage import numbered, stored
 from tillcast.llm.words import NOT_ALPHANUMERIC, chunks, split_words
 from tillcast.session import ship_with_functions
 
@@ -153,18 +154,35 @@ def search(texts: pa.Array, index: BenchmarkIndex, window: int) -> tuple[np.ndar
     return counts, pa.ListArray.from_arrays(pa.array(offsets), spans)
 
 
-def _blocks(benchmark: DataFrame, key: str, text: str, window: int) -> list[BenchmarkIndex]:
+def _blocks(benchmark: DataFrame, key: str, text: str, window: int) -> Iterator[BenchmarkIndex]:
     """The benchmark, read block by block."""
     rows = benchmark.select(benchmark[key].cast("string"), benchmark[text]).where(benchmark[key].isNotNull())
-    blocks, ids, texts, size = [], [], [], 0
+    ids, texts, size = [], [], 0
     for name, body in rows.toLocalIterator():
         if size and size + len(body or "") > BLOCK_BYTES:
-            blocks.append(BenchmarkIndex(ids, texts, window))
+            yield BenchmarkIndex(ids, texts, window)
             ids, texts, size = [], [], 0
         ids.append(name)
         texts.append(body or "")
         size += len(body or "")
-    return [*blocks, BenchmarkIndex(ids, texts, window)]
+    yield BenchmarkIndex(ids, texts, window)
+
+
+def _scan(source: DataFrame, sent: Broadcast, window: int) -> DataFrame:
+    """(key, row, n_words, matches) of every text (key, row, text) against one block of the benchmark."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in chunks(batch, "text"):
+                counts, matches = search(part.column("text"), sent.value, window)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("key"), part.column("row"), pa.array(counts, pa.int64()), matches],
+                    ["key", "row", "n_words", "matches"],
+                )
+
+    key = source.schema["key"].dataType.simpleString()
+    spans = "array<struct<item_id:string,item_at:long,at:long,length:long>>"
+    return source.mapInArrow(run, f"key {key}, row long, n_words long, matches {spans}")
 
 
 def _hit_words(spans: Column) -> Column:
@@ -197,28 +215,21 @@ def find_contamination(
     """
     ship_with_functions()
     source = docs.select(docs[key].alias("key"), docs[text].alias("text"))
+    context = docs.sparkSession.sparkContext
     blocks = _blocks(benchmark, item_key, item_text, window)
-    source = numbered(source, "searched-texts") if len(blocks) > 1 else source.withColumn(ROW, F.lit(0).cast("long"))
-    schema = f"key {source.schema['key'].dataType.simpleString()}, {ROW} long, n_words long, matches array<struct<item_id:string,item_at:long,at:long,length:long>>"
-    scans = []
-    for block in blocks:
-        sent = docs.sparkSession.sparkContext.broadcast(block)
-
-        def scan(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for part in chunks(batch, "text"):
-                    counts, matches = search(part.column("text"), sent.value, window)
-                    yield pa.RecordBatch.from_arrays(
-                        [part.column("key"), part.column(ROW), pa.array(counts, pa.int64()), matches],
-                        ["key", ROW, "n_words", "matches"],
-                    )
-
-        scans.append(source.mapInArrow(scan, schema))
-    found = scans[0]
-    if len(scans) > 1:
-        for more in scans[1:]:
-            found = found.union(more)
-        found = found.groupBy(ROW, "key").agg(
+    block, following = next(blocks), next(blocks, None)
+    if following is None:
+        found = _scan(source.withColumn("row", F.lit(0).cast("long")), context.broadcast(block), window)
+    else:
+        rows, row = numbered(source, "key", "searched-texts")
+        rows, found = rows.select("key", F.col(row).alias("row"), "text"), None
+        while block is not None:
+            sent = context.broadcast(block)
+            part = stored(_scan(rows, sent, window), "matches")
+            sent.destroy()
+            found = part if found is None else found.union(part)
+            block, following = following, next(blocks, None)
+        found = found.groupBy("row", "key").agg(
             F.max("n_words").alias("n_words"), F.flatten(F.collect_list("matches")).alias("matches")
         )
     hit = found.withColumn("n_hit", _hit_words(F.col("matches")))
@@ -234,9 +245,9 @@ def find_contamination(
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The documents that are not contaminated, with their columns unchanged."""
-    rows = numbered(docs, "numbered-documents")
-    bad = find_contamination(rows, benchmark, key=ROW, **options).where("contaminated").select(ROW)
-    return rows.join(stored(bad, "contaminated"), ROW, "left_anti").drop(ROW)
+    rows, row = numbered(docs, options.pop("key", "doc_id"), "numbered-documents")
+    bad = find_contamination(rows, benchmark, key=row, **options).where("contaminated").select(row)
+    return rows.join(stored(bad, "contaminated"), row, "left_anti").drop(row)
 
 
 def contamination_report(spark, tables_dir: str) -> DataFrame:

@@ -29,9 +29,7 @@ shorter than a shingle has one, its whole sequence; repeated ids should not occu
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -40,8 +38,9 @@ from pyspark.sql import functions as F
 
 from tillcast.llm.company import with_company
 from tillcast.llm.components import connected_components
-from tillcast.llm.storage import ROW, numbered, stored
-from tillcast.llm.words import WHITE_SPACE, chunks, mix, split_words
+from tillcast.llm.shingles import compare, each_set, label_documents, load_sets, name_sets, with_shingles
+from tillcast.llm.storage import numbered, stored
+from tillcast.llm.words import mix
 from tillcast.session import ship_with_functions
 
 SIZE_STEP = 1.5
@@ -51,28 +50,6 @@ SKETCH_BITS = 512
 SPARE = 5
 
 
-def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
-    """Sorted distinct shingle hashes of each text."""
-    found = split_words(texts, WHITE_SPACE)
-    n = len(found.hashes)
-    rolled = np.zeros(n, np.uint64)
-    place = mix(np.arange(1, words + 1, dtype=np.uint64)) | np.uint64(1)
-    for k in range(min(words, n)):
-        rolled[: n - k] += found.hashes[k:] * place[k]
-    rolled = mix(rolled)
-    out = []
-    for begin, end in zip(found.first[:-1], found.first[1:], strict=True):
-        if end - begin >= words:
-            out.append(np.unique(rolled[begin : end - words + 1]))
-        elif end > begin:
-            whole = hashlib.blake2b(found.hashes[begin:end].tobytes(), digest_size=8).digest()
-            out.append(np.frombuffer(whole, np.uint64))
-        else:
-            out.append(np.zeros(0, np.uint64))
-    return out
-
-
-@lru_cache(maxsize=8)
 def _size_regions(percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Least size of each region, and its number of parts: more than the possible differences."""
     least = [1]
@@ -83,72 +60,59 @@ def _size_regions(percent: int) -> tuple[np.ndarray, np.ndarray]:
     return np.array(least), differences + differences // SPARE + 1
 
 
-def part_keys(shingles: np.ndarray, percent: int) -> Iterator[tuple[int, int, np.ndarray]]:
+def part_keys(shingles: np.ndarray, percent: int, regions: tuple[np.ndarray, np.ndarray]) -> Iterator[tuple[int, int, np.ndarray]]:
     """(size region, parts that a linked set must share, hash of each part) of one set."""
-    least, parts = _size_regions(percent)
+    least, parts = regions
     size = len(shingles)
     own = int(np.searchsorted(least, size, side="right")) - 1
+    sums = np.zeros(size + 1, np.uint64)
+    np.cumsum(mix(shingles), out=sums[1:])
     for region in (own, own + 1):
         if region > own and size * 100 < int(least[region]) * percent:
             return
         count = int(parts[region])
         most = 2 * (int(least[region + 1]) - 1) * (100 - percent) // (100 + percent)
         differences = min(size * (100 - percent) // percent, most)
-        edges = np.searchsorted(shingles, _edges(count))
-        sums = np.zeros(size + 1, np.uint64)
-        np.cumsum(mix(shingles), out=sums[1:])
+        part_of = ((shingles >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
+        edges = np.searchsorted(part_of, np.arange(count + 1, dtype=np.uint64))
         content = sums[edges[1:]] - sums[edges[:-1]]
         label = np.arange(count, dtype=np.uint64) * np.uint64(REGIONS) + np.uint64(region + 1)
         yield region, count - differences, mix(content + mix(label))
 
 
-@lru_cache(maxsize=256)
-def _edges(count: int) -> np.ndarray:
-    return np.array([min((k << 64) // count, (1 << 64) - 1) for k in range(count)] + [(1 << 64) - 1], dtype=np.uint64)
+def _parts(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """(part, id, tag) of every set: the hashes of its parts in each of its size regions."""
+    sizes = _size_regions(percent)
 
+    def describe(names: np.ndarray, sets: list[np.ndarray]) -> pa.RecordBatch:
+        tags, keys, regions = [], [], [0]
+        for s in sets:
+            for region, need, found in part_keys(s, percent, sizes):
+                tags.append(need * REGIONS + region)
+                keys.append(found)
+            regions.append(len(tags))
+        flat = np.concatenate(keys).view(np.int64)
+        lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, keys)]), pa.int32()), pa.array(flat))
+        found = pa.StructArray.from_arrays([pa.array(tags, pa.int64()), lists], ["tag", "keys"])
+        return pa.RecordBatch.from_arrays(
+            [pa.array(names), pa.ListArray.from_arrays(pa.array(regions, pa.int32()), found)], ["id", "regions"]
+        )
 
-def _shingled(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Per document: id, n, digest of its set, and for each size region its need and parts."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in chunks(batch, "text"):
-                sizes, digests, tags, keys, regions = [], [], [], [], [0]
-                for s in shingle_sets(part.column("text"), words):
-                    sizes.append(len(s))
-                    digests.append(hashlib.blake2b(s.tobytes(), digest_size=16).digest())
-                    for region, need, found in part_keys(s, percent) if len(s) else ():
-                        tags.append(need * REGIONS + region)
-                        keys.append(found)
-                    regions.append(len(tags))
-                flat = np.concatenate([np.zeros(0, np.uint64), *keys]).view(np.int64)
-                lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, keys)]), pa.int32()), pa.array(flat))
-                parts = pa.StructArray.from_arrays([pa.array(tags, pa.int64()), lists], ["tag", "keys"])
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        part.column("id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-                        pa.ListArray.from_arrays(pa.array(regions, pa.int32()), parts),
-                    ],
-                    ["id", "n", "digest", "regions"],
-                )
-
-    return docs.mapInArrow(run, "id long, n long, digest binary, regions array<struct<tag:long,keys:array<long>>>")
+    found = each_set(docs, words, describe, "id long, regions array<struct<tag:long,keys:array<long>>>")
+    found = found.select("id", F.explode("regions").alias("r"))
+    return found.select(F.explode("r.keys").alias("part"), "id", F.col("r.tag").alias("tag"))
 
 
 def _need(tag: str) -> Column:
     return F.floor(F.col(tag) / REGIONS)
 
 
-def _candidates(shingled: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+def _candidates(parts: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     """Pairs (a, b) from regions of two sets, and (region, id, rank) rows of the larger regions.
 
     ``rank`` counts a set's parts that are not crowded; the least is nearest to the middle of
     its family and makes the best pivot.
     """
-    sets = shingled.where("n > 0").groupBy("digest").agg(F.min_by("regions", "id").alias("regions"), F.min("id").alias("id"))
-    parts = sets.select("id", F.explode("regions").alias("r")).select(
-        F.explode("r.keys").alias("part"), "id", F.col("r.tag").alias("tag")
-    )
     shared = stored(with_company(parts), "shared-parts")
 
     busy = shared.where("crowded").groupBy("id", "tag").agg(F.count("*").alias("busy"))
@@ -178,21 +142,17 @@ def parity_sketch(shingles: np.ndarray) -> np.ndarray:
     return np.packbits((held & 1).astype(np.uint8)).view(np.int64)
 
 
-def _load_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
-    """(id, shingles, sketch) of the documents that have a candidate partner."""
+def _sketched(sets: DataFrame) -> DataFrame:
+    """The sets (id, shingles) with their ``sketch``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in chunks(batch, "text"):
-                sets = shingle_sets(part.column("text"), words)
-                offsets = pa.array(np.cumsum([0, *map(len, sets)]), pa.int32())
-                values = pa.array(np.concatenate(sets).view(np.int64))
-                sketches = pa.array([parity_sketch(s) for s in sets], pa.list_(pa.int64()))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), pa.ListArray.from_arrays(offsets, values), sketches], ["id", "shingles", "sketch"]
-                )
+            lists = batch.column("shingles")
+            values, offsets = lists.values.to_numpy().view(np.uint64), lists.offsets.to_numpy()
+            sketches = [parity_sketch(values[a:b]) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(sketches, pa.list_(pa.int64()))], ["id", "shingles", "sketch"])
 
-    return docs.join(ids, "id", "left_semi").mapInArrow(run, "id long, shingles array<long>, sketch array<long>")
+    return sets.mapInArrow(run, "id long, shingles array<long>, sketch array<long>")
 
 
 def _rarest(sets: DataFrame, percent: int) -> DataFrame:
@@ -209,19 +169,6 @@ def _rarest(sets: DataFrame, percent: int) -> DataFrame:
     return ordered.select(F.col("id").alias("rare_id"), F.filter(first, lambda x: x["held"] > 1)["e"].alias("rare_b"))
 
 
-def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    first = sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a"))
-    second = sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b"))
-    return pairs.join(second, "b").join(first, "a")
-
-
-def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) with ``linked``, from whole sets."""
-    both = F.size(F.array_intersect("of_a", "of_b"))
-    union = F.size("of_a") + F.size("of_b") - both
-    return _with_sets(pairs, sets).select(*pairs.columns, (both * 100 >= union * percent).alias("linked"))
-
-
 def _with_group(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
     """``rows`` with ``group``, the component of ``key``; a set without links is its own."""
     known = groups.select(F.col("id").alias("grouped"), "component")
@@ -239,7 +186,7 @@ def _next_regions(compared: DataFrame, groups: DataFrame, sets: DataFrame, rares
     open_ = _with_group(compared, groups, "b").groupBy("a").agg(F.bool_and("linked").alias("done"), F.min("group").alias("one"), F.max("group").alias("other"))
     members = compared.join(open_.where("not done and one <> other").select("a"), "a", "left_semi")
     apart = F.concat(F.array_except("of_a", "of_b"), F.array_except("of_b", "of_a"))
-    found = _with_sets(members, sets).join(rarest, F.col("b") == F.col("rare_id")).select("rare_b", "a", "b", "rank", "linked", F.size("of_a").alias("n_a"), F.size("of_b").alias("n_b"), apart.alias("apart"))
+    found = with_shingles(members, sets).join(rarest, F.col("b") == F.col("rare_id")).select("rare_b", "a", "b", "rank", "linked", F.size("of_a").alias("n_a"), F.size("of_b").alias("n_b"), apart.alias("apart"))
     n = F.size("apart")
     outside = F.floor(F.col("n_b") * (100 - percent) / percent) + 1
     inside = n - F.floor((n * (100 + percent) + (F.col("n_a") - F.col("n_b")) * (100 - percent)) / (2 * (100 + percent)))
@@ -268,23 +215,23 @@ def _next_regions(compared: DataFrame, groups: DataFrame, sets: DataFrame, rares
     return rows.join(alive.where("apart > 0 and not done").drop("done"), "region").select("region", "id", "rank", "group", "main", "apart")
 
 
-def find_links(docs: DataFrame, shingled: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links (a, b) that connect exactly the near-duplicates among different sets."""
-    pairs, regions = _candidates(shingled, percent)
+def find_links(docs: DataFrame, named: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (a, b) that connect exactly the near-duplicates among different sets, by the sets' names."""
+    pairs, regions = _candidates(_parts(docs, words, percent), percent)
     pairs, regions = stored(pairs, "pairs"), stored(regions, "regions")
     ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).union(regions.select("id")).distinct()
-    sets = stored(_load_sets(docs, stored(ids, "ids"), words), "sets")
+    sets = stored(_sketched(load_sets(docs, named, stored(ids, "ids"), words)), "sets")
     rarest = stored(_rarest(sets.join(regions.select("id").distinct(), "id", "left_semi"), percent), "rarest")
-    links = stored(_compare(pairs, sets, percent).where("linked").select("a", "b"), "links")
+    links = stored(compare(pairs, sets, percent).where("linked").select("a", "b"), "links")
     while not regions.isEmpty():
         first = regions.groupBy("region").agg(F.min(F.struct("rank", "id"))["id"].alias("a"))
         compared = regions.join(first, "region").where("a <> id").select("a", F.col("id").alias("b"), "rank").distinct()
-        compared = stored(_compare(compared, sets, percent), "compared")
+        compared = stored(compare(compared, sets, percent), "compared")
         links, groups = _merged(links.union(compared.where("linked").select("a", "b")))
         regions = stored(_next_regions(compared, groups, sets, rarest, percent), "regions")
 
         met = _meetings(regions.where(F.col("apart") <= DIRECT), sets, percent)
-        links = stored(links.union(_compare(met, sets, percent).where("linked").select("a", "b")), "links")
+        links = stored(links.union(compare(met, sets, percent).where("linked").select("a", "b")), "links")
         regions = regions.where(F.col("apart") > DIRECT).select("region", "id", "rank")
     return links
 
@@ -316,16 +263,9 @@ def group_near_duplicates(
     """
     ship_with_functions()
     source = docs.select(docs[key].cast("long").alias("id"), docs[text].alias("text"))
-    shingled = stored(_shingled(source, words, percent), "shingles")
-    component = connected_components(find_links(source, shingled, words, percent))
-    copies = shingled.where("n > 0").groupBy("digest").agg(F.min("id").alias("first"))
-    groups = copies.join(component, copies["first"] == component["id"], "left").select(
-        "digest", F.coalesce("component", "first").alias("component")
-    )
-    alone = F.when(F.col("n") > 0, F.col("component")).otherwise(F.col("id"))
-    return shingled.select("id", "n", "digest").join(groups, "digest", "left").select(
-        F.col("id").alias(key), F.col("n").alias("n_shingles"), alone.alias("component_id")
-    )
+    named = stored(name_sets(source, words), "shingle-sets")
+    found = label_documents(named, connected_components(find_links(source, named, words, percent)))
+    return found.select(F.col("id").alias(key), F.col("n").alias("n_shingles"), F.col("component").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", **options) -> DataFrame:
@@ -333,10 +273,10 @@ def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", **options) -> Dat
 
     Rows are compared and kept one by one, also if keys repeat; a row without a key comes last.
     """
-    rows = numbered(docs, "numbered-documents")
-    found = group_near_duplicates(rows, key=ROW, **options).join(rows.select(ROW, F.col(key).alias("key")), ROW)
-    first = found.groupBy("component_id").agg(F.min(F.struct(F.col("key").isNull(), "key", ROW))[ROW].alias(ROW))
-    return rows.join(stored(first.select(ROW), "kept-documents"), ROW, "left_semi").drop(ROW)
+    rows, row = numbered(docs, key, "numbered-documents")
+    found = group_near_duplicates(rows, key=row, **options).join(rows.select(row, rows[key].alias("key")), row)
+    first = found.groupBy("component_id").agg(F.min(F.struct(F.col("key").isNull(), "key", row))[row].alias(row))
+    return rows.join(stored(first.select(row), "kept-documents"), row, "left_semi").drop(row)
 
 
 def near_duplicate_report(spark, tables_dir: str) -> DataFrame:

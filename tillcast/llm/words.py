@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +17,9 @@ NOT_ALPHANUMERIC = bytes(b for b in range(128) if not chr(b).isalnum())
 WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
 
 CHUNK_BYTES = 4 << 20
-_BASE = np.uint64(0x9E3779B97F4A7C15)
+_BASE = 0x9E3779B97F4A7C15
+# Plain, since functions with a cache of their own don't reach workers without this package.
+_POWERS: dict[int, np.ndarray] = {}
 
 
 @dataclass
@@ -36,14 +37,15 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=4)
-def _powers(size: int, base: int) -> np.ndarray:
-    out = np.full(size, base, dtype=np.uint64)
-    out[0] = 1
-    return np.multiply.accumulate(out)
+def _powers(base: int, size: int) -> np.ndarray:
+    """The first powers of ``base``, at least ``size``; kept for the next call."""
+    if len(_POWERS.get(base, ())) < size:
+        table = np.full(1 << int(size).bit_length(), base, dtype=np.uint64)
+        table[0] = 1
+        _POWERS[base] = np.multiply.accumulate(table)
+    return _POWERS[base]
 
 
-@lru_cache(maxsize=4)
 def _tables(separators: bytes) -> tuple[np.ndarray, np.ndarray]:
     inside = np.ones(256, dtype=bool)
     inside[list(separators)] = False
@@ -90,9 +92,7 @@ def split_words(texts: pa.Array, separators: bytes) -> Words:
     starts[edges] = word[edges]
     ends[edges - 1] = word[edges - 1]
     start, end = np.flatnonzero(starts), np.flatnonzero(ends) + 1
-    room = 1 << max(20, int(n).bit_length())
     sums = np.zeros(n + 1, dtype=np.uint64)
-    np.cumsum(codes[raw] * _powers(room, int(_BASE))[:n], out=sums[1:])
-    inverse = pow(int(_BASE), -1, 1 << 64)
-    hashes = (sums[end] - sums[start]) * _powers(room, inverse)[start]
+    np.cumsum(codes[raw] * _powers(_BASE, n)[:n], out=sums[1:])
+    hashes = (sums[end] - sums[start]) * _powers(pow(_BASE, -1, 1 << 64), n)[start]
     return Words(mix(hashes), np.searchsorted(start, offsets))
