@@ -9,14 +9,14 @@ The join works in a metric space and never compares all pairs.
   two linked sets can have differences, so linked sets agree on whole parts.  Sets that agree
   on a part form a region of their own.
 * Pivots.  A region of two sets is one comparison.  In larger ones a pivot is compared with
-  the rest; sets linked to it are in one component.  What is left to find involves a set
-  outside the pivot's ball, and by the triangle inequality both partners then differ from
-  the pivot in common shingles: these differences, rarest first, form the regions of the next
-  round, until none is left.
-* Components.  Only links between different components matter, so after each round a region
-  whose sets are already in one component is finished.  Where at most ``DIRECT`` sets are
-  outside the region's largest component, they meet the others directly: first by parity
-  sketches, whose distance never exceeds that of the sets, then, if close, as whole sets.
+  the rest; sets linked to it are in one component, and only links between different
+  components matter from then on.
+* Around a pivot.  Where at most ``DIRECT`` of the sets compared with a pivot are outside their
+  largest component, those meet the others directly: first by parity sketches, whose distance
+  never exceeds that of the sets, then, if close, as whole sets.
+* Recursion.  Where more are left, a missing link involves a set outside the pivot's ball, and by
+  the triangle inequality both partners differ from the pivot in common shingles: these
+  differences, rarest first, form the regions of the next round, until none is left.
 
 Parts shared by many sets, such as a common passage, are skipped by sets that have enough
 other parts; the count of parts that linked sets must share makes this exact.  Comparisons
@@ -39,7 +39,7 @@ from pyspark.sql import functions as F
 from tillcast.llm.company import with_company
 from tillcast.llm.components import connected_components
 from tillcast.llm.shingles import compare, each_set, label_documents, load_sets, name_sets, with_shingles
-from tillcast.llm.storage import numbered, stored
+from tillcast.llm.storage import numbered, store, stored
 from tillcast.llm.words import mix
 from tillcast.session import ship_with_functions
 
@@ -113,7 +113,8 @@ def _candidates(parts: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     ``rank`` counts a set's parts that are not crowded; the least is nearest to the middle of
     its family and makes the best pivot.
     """
-    shared = stored(with_company(parts), "shared-parts")
+    filed = store(with_company(parts), "shared-parts")
+    shared = filed.frame
 
     busy = shared.where("crowded").groupBy("id", "tag").agg(F.count("*").alias("busy"))
     stuck = busy.where(F.col("busy") >= _need("tag"))
@@ -130,7 +131,9 @@ def _candidates(parts: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     pairs = pairs.join(busy, ["id", "tag"], "left").join(other, ["b", "b_tag"], "left")
     most = F.col("both") + F.coalesce(F.least(F.coalesce("busy", F.lit(0)), F.coalesce("b_busy", F.lit(0))), F.lit(0))
     pairs = pairs.where(most >= F.greatest(_need("tag"), _need("b_tag")))
-    return pairs.select(F.col("id").alias("a"), "b").distinct(), regions
+    found = stored(pairs.select(F.col("id").alias("a"), "b").distinct(), "pairs"), stored(regions, "regions")
+    filed.drop()
+    return found
 
 
 def parity_sketch(shingles: np.ndarray) -> np.ndarray:
@@ -175,16 +178,14 @@ def _with_group(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
     return rows.join(known, F.col(key) == F.col("grouped"), "left").select(*rows.columns, F.coalesce("component", key).alias("group"))
 
 
-def _next_regions(compared: DataFrame, groups: DataFrame, sets: DataFrame, rarest: DataFrame, percent: int) -> DataFrame:
-    """Regions of sets that share a difference from their pivot ``a``, one of them not linked to it.
-
-    ``apart`` counts a region's sets outside its largest component, which ``main`` names.
+def _next_regions(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(region, id, rank, linked): sets that share a difference from their pivot ``a``.
 
     A set takes part with as many of its differences as a partner might lack, plus one.  Near
     the pivot these are the rarest; far from it, the rarest shingles of the whole set serve.  Sets that may have partners on both sides of the border take part in both.
     """
-    open_ = _with_group(compared, groups, "b").groupBy("a").agg(F.bool_and("linked").alias("done"), F.min("group").alias("one"), F.max("group").alias("other"))
-    members = compared.join(open_.where("not done and one <> other").select("a"), "a", "left_semi")
+    ids = members.select("a").union(members.select("b")).distinct()
+    rarest = stored(_rarest(sets.join(ids, sets["id"] == ids["a"], "left_semi"), percent), "rarest")
     apart = F.concat(F.array_except("of_a", "of_b"), F.array_except("of_b", "of_a"))
     found = with_shingles(members, sets).join(rarest, F.col("b") == F.col("rare_id")).select("rare_b", "a", "b", "rank", "linked", F.size("of_a").alias("n_a"), F.size("of_b").alias("n_b"), apart.alias("apart"))
     n = F.size("apart")
@@ -206,33 +207,43 @@ def _next_regions(compared: DataFrame, groups: DataFrame, sets: DataFrame, rares
     rows = ranked.select("a", "b", "rank", "linked", F.explode(F.slice("rare", F.lit(1), F.col("take"))).alias("r")).where("r.held > 1")
     rows = rows.select("a", "b", "rank", "linked", F.lit(False).alias("far"), "r.e")
     rows = rows.union(found.where("far").select("a", "b", "rank", "linked", "far", "e"))
-    rows = stored(rows.select(F.xxhash64("a", "far", "e").alias("region"), F.col("b").alias("id"), "rank", "linked"), "regions")
+    return rows.select(F.xxhash64("a", "far", "e").alias("region"), F.col("b").alias("id"), "rank", "linked")
+
+
+def _open_regions(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Rows (region, id, rank, linked) of regions where a link may be missing, with each set's ``group``.
+
+    Those are regions of several components in which a set is not linked to the pivot.
+    ``apart`` counts a region's sets outside its largest component, which ``main`` names.
+    """
     rows = _with_group(rows, groups, "id")
     held = rows.groupBy("region", "group").agg(F.count("*").alias("sets"), F.bool_and("linked").alias("done"))
     alive = held.groupBy("region").agg(
         F.max_by("group", F.struct("sets", "group")).alias("main"), (F.sum("sets") - F.max("sets")).alias("apart"), F.bool_and("done").alias("done")
     )
-    return rows.join(alive.where("apart > 0 and not done").drop("done"), "region").select("region", "id", "rank", "group", "main", "apart")
+    return rows.join(alive.where("apart > 0 and not done").drop("done"), "region")
 
 
 def find_links(docs: DataFrame, named: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (a, b) that connect exactly the near-duplicates among different sets, by the sets' names."""
     pairs, regions = _candidates(_parts(docs, words, percent), percent)
-    pairs, regions = stored(pairs, "pairs"), stored(regions, "regions")
     ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).union(regions.select("id")).distinct()
     sets = stored(_sketched(load_sets(docs, named, stored(ids, "ids"), words)), "sets")
-    rarest = stored(_rarest(sets.join(regions.select("id").distinct(), "id", "left_semi"), percent), "rarest")
     links = stored(compare(pairs, sets, percent).where("linked").select("a", "b"), "links")
     while not regions.isEmpty():
         first = regions.groupBy("region").agg(F.min(F.struct("rank", "id"))["id"].alias("a"))
         compared = regions.join(first, "region").where("a <> id").select("a", F.col("id").alias("b"), "rank").distinct()
         compared = stored(compare(compared, sets, percent), "compared")
         links, groups = _merged(links.union(compared.where("linked").select("a", "b")))
-        regions = stored(_next_regions(compared, groups, sets, rarest, percent), "regions")
 
-        met = _meetings(regions.where(F.col("apart") <= DIRECT), sets, percent)
+        around = compared.select(F.col("a").alias("region"), F.col("b").alias("id"), "rank", "linked")
+        around = stored(_open_regions(around, groups), "around-pivots")
+        met = _meetings(around.where(F.col("apart") <= DIRECT), sets, percent)
         links = stored(links.union(compare(met, sets, percent).where("linked").select("a", "b")), "links")
-        regions = regions.where(F.col("apart") > DIRECT).select("region", "id", "rank")
+        wide = around.where(F.col("apart") > DIRECT).select(F.col("region").alias("a"), F.col("id").alias("b"), "rank", "linked")
+        if wide.isEmpty():
+            break
+        regions = stored(_open_regions(_next_regions(wide, sets, percent), groups).select("region", "id", "rank"), "regions")
     return links
 
 
