@@ -24,7 +24,8 @@ grow with the sets in a region, not with their pairs.  Exact copies are one set
 Shingles are compared by 64-bit hashes.
 
 Defined cases: a text without words, null or empty, has no shingles and no links; a text
-shorter than a shingle has one, its whole sequence; repeated ids should not occur.
+shorter than a shingle has one, its whole sequence; texts that share an id are judged one by
+one; a text without an id is linked only through a copy that has one.
 """
 
 from __future__ import annotations

@@ -89,17 +89,24 @@ def each_set(
 
 
 def load_sets(docs: DataFrame, named: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """(id, shingles) of the sets named in ``wanted`` (id), from one document each."""
+    """(id, shingles) of the sets named in ``wanted`` (id), from one document each.
+
+    Sets that only documents without an id have are not found.
+    """
     first = named.groupBy("set").agg(F.min("id").alias("doc")).join(wanted, F.col("set") == wanted["id"], "left_semi")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in chunks(batch, "text"):
                 sets = shingle_sets(part.column("text"), words)
-                offsets = pa.array(np.cumsum([0, *map(len, sets)]), pa.int32())
+                # Another text under the same id has another name.
+                named = _named(sets)
+                right = np.flatnonzero(named == part.column("set").to_numpy())
+                sets = [np.zeros(0, np.uint64), *(sets[i] for i in right)]
+                offsets = pa.array(np.cumsum([len(s) for s in sets]), pa.int32())
                 values = pa.array(np.concatenate(sets).view(np.int64))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("set"), pa.ListArray.from_arrays(offsets, values)], ["id", "shingles"]
+                    [pa.array(named[right]), pa.ListArray.from_arrays(offsets, values)], ["id", "shingles"]
                 )
 
     texts = docs.join(first, docs["id"] == first["doc"]).select("set", "text")
