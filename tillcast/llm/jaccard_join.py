@@ -39,7 +39,16 @@ from pyspark.sql import functions as F
 
 from tillcast.llm.company import with_company
 from tillcast.llm.components import connected_components
-from tillcast.llm.shingles import compare, each_set, label_documents, load_sets, name_sets, with_shingles
+from tillcast.llm.shingles import (
+    compare,
+    each_set,
+    label_documents,
+    load_sets,
+    may_link,
+    name_sets,
+    parity_sketch,
+    with_shingles,
+)
 from tillcast.llm.storage import numbered, store, stored
 from tillcast.llm.words import mix
 from tillcast.session import ship_with_functions
@@ -47,7 +56,6 @@ from tillcast.session import ship_with_functions
 SIZE_STEP = 1.5
 REGIONS = 64
 DIRECT = 1000
-SKETCH_BITS = 512
 SPARE = 5
 
 
@@ -137,15 +145,6 @@ def _candidates(parts: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     return found
 
 
-def parity_sketch(shingles: np.ndarray) -> np.ndarray:
-    """Bits that say whether an odd number of shingles fall on them.
-
-    Two sketches differ in at most as many bits as their sets differ in shingles.
-    """
-    held = np.bincount((shingles % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS)
-    return np.packbits((held & 1).astype(np.uint8)).view(np.int64)
-
-
 def _sketched(sets: DataFrame) -> DataFrame:
     """The sets (id, shingles) with their ``sketch``."""
 
@@ -234,7 +233,7 @@ def find_links(docs: DataFrame, named: DataFrame, words: int, percent: int) -> D
     while not regions.isEmpty():
         first = regions.groupBy("region").agg(F.min(F.struct("rank", "id"))["id"].alias("a"))
         compared = regions.join(first, "region").where("a <> id").select("a", F.col("id").alias("b"), "rank").distinct()
-        compared = stored(compare(compared, sets, percent), "compared")
+        compared = stored(_compared_by_sketch(compared, sets, percent), "compared")
         links, groups = _merged(links.union(compared.where("linked").select("a", "b")))
 
         around = compared.select(F.col("a").alias("region"), F.col("b").alias("id"), "rank", "linked")
@@ -248,14 +247,22 @@ def find_links(docs: DataFrame, named: DataFrame, words: int, percent: int) -> D
     return links
 
 
+def _compared_by_sketch(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """As ``compare``, loading whole sets only where the sketches allow a link."""
+    of = lambda end: sets.select(F.col("id").alias(end), F.struct(F.size("shingles").alias("n"), "sketch").alias(f"about_{end}"))
+    known = pairs.join(of("b"), "b").join(of("a"), "a")
+    known = stored(known.select(*pairs.columns, may_link(F.col("about_a"), F.col("about_b"), percent).alias("near")), "sketched-pairs")
+    apart = known.where("not near").select(*pairs.columns, F.lit(False).alias("linked"))
+    return compare(known.where("near").drop("near"), sets, percent).union(apart)
+
+
 def _meetings(regions: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of different components in a region whose sketches are close enough for a link."""
-    sketches = sets.select("id", F.size("shingles").alias("n"), *[F.col("sketch")[k].alias(f"s{k}") for k in range(SKETCH_BITS // 64)])
-    members = regions.join(sketches, "id")
-    outside = members.where("group <> main").drop("main", "rank", "apart")
+    about = sets.select("id", F.struct(F.size("shingles").alias("n"), "sketch").alias("about"))
+    members = regions.join(about, "id").select("region", "id", "group", "main", "about")
+    outside = members.where("group <> main").drop("main")
     outside = outside.select("region", *[F.col(c).alias(f"other_{c}") for c in outside.columns if c != "region"])
-    differ = sum((F.bit_count(F.col(f"s{k}").bitwiseXOR(F.col(f"other_s{k}"))) for k in range(SKETCH_BITS // 64)), F.lit(0))
-    close = differ * (100 + percent) <= (F.col("n") + F.col("other_n")) * (100 - percent)
+    close = may_link(F.col("about"), F.col("other_about"), percent)
     met = members.join(outside, "region").where((F.col("group") != F.col("other_group")) & close)
     return met.select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct()
 

@@ -9,8 +9,8 @@
   sparse regions lose no pair, and crowded ones hold only sets that are much alike.
 * Links.  For a few rounds every set is compared with the most similar of its regions' pivots.
   That joins families of copies without comparing all their pairs.  After that, sets that lie in
-  a region with another component than theirs are all compared with it.  A sketch of one bit for
-  each MinHash rules out pairs that are far apart; the others are confirmed on their whole sets.
+  a region with another component than theirs are all compared with it.  Sketches of the set and
+  of its MinHashes rule out pairs that are far apart; the others are confirmed on whole sets.
 
 With 32 trees a pair at the limit of 85 percent is missed once in 10**9 cases in sparse regions,
 and once in 25,000 in crowded ones.  No bucket, partner or candidate is capped.
@@ -31,14 +31,14 @@ from pyspark.sql import functions as F
 
 from tillcast.llm.company import with_company
 from tillcast.llm.components import connected_components
-from tillcast.llm.shingles import compare, each_set, label_documents, load_sets, name_sets
+from tillcast.llm.shingles import compare, each_set, label_documents, load_sets, may_link, name_sets, parity_sketch
 from tillcast.llm.storage import store, stored
 from tillcast.llm.words import mix
 from tillcast.session import ship_with_functions
 
 TREES, DEPTH, SHALLOW = 32, 8, 4
 CROWD = 32
-PIVOT_ROUNDS = 3
+PIVOT_ROUNDS = 2
 BITS = TREES * DEPTH
 
 
@@ -69,15 +69,20 @@ def labels(signed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _describe(names: np.ndarray, sets: list[np.ndarray]) -> pa.RecordBatch:
     signed = signatures(sets)
     sketch = np.packbits(((signed * np.uint32(0x9E3779B1)) >> np.uint32(31)).astype(np.uint8), axis=1).view(np.int64)
-    columns = [pa.array(names)]
-    for values in (sketch, *labels(signed)):
+    parity = np.stack([parity_sketch(s) for s in sets])
+    columns = [pa.array(names), pa.array([len(s) for s in sets], pa.int64())]
+    for values in (parity, sketch, *labels(signed)):
         offsets = pa.array(np.arange(len(sets) + 1) * values.shape[1], pa.int32())
         columns.append(pa.ListArray.from_arrays(offsets, pa.array(values.ravel())))
-    return pa.RecordBatch.from_arrays(columns, ["id", "sketch", "prefixes", "further"])
+    return pa.RecordBatch.from_arrays(columns, ["id", "n", "sketch", "minhashes", "prefixes", "further"])
 
 
 def _regions(signed: DataFrame) -> DataFrame:
-    """(region, id) of all sets that share a prefix with others, as long as the crowd there demands."""
+    """(region, id, rank) of all sets that share a prefix with others, as long as the crowd there demands.
+
+    ``rank`` counts the neighbours of a set over all trees.  In a family of copies it is highest
+    for the text that the others were made from.
+    """
     both = F.explode(F.arrays_zip("prefixes", "further")).alias("t")
     rows = signed.select("id", both).select(F.col("t.prefixes").alias("part"), "id", "t.further")
     shared = store(with_company(rows).drop("crowded"), "shared-prefixes")
@@ -88,37 +93,45 @@ def _regions(signed: DataFrame) -> DataFrame:
         found = fits if found is None else found.union(fits)
         longer = F.xxhash64("part", F.shiftright("further", 16 * (DEPTH - known)))
         crowded = crowded.join(full, "region", "left_semi").withColumn("region", longer)
-    out = stored(found.union(crowded.select("region", "id")), "forest-regions")
+    regions = store(found.union(crowded.select("region", "id")), "forest-regions")
     shared.drop()
-    return out
+    sizes = regions.frame.groupBy("region").agg(F.count("*").alias("sets")).where("sets > 1")
+    met = regions.frame.join(sizes, "region")
+    ranked = stored(met.join(met.groupBy("id").agg(F.sum("sets").alias("rank")), "id").select("region", "id", "rank"), "ranked-regions")
+    regions.drop()
+    return ranked
 
 
-def _close(percent: int) -> Column:
-    """Whether the sketches ``of_a`` and ``of_b`` can belong to linked sets: six deviations leave one in 10**8 out."""
-    differ = (1 - percent / 100) / 2
-    most = BITS * differ + 6 * math.sqrt(BITS * differ * (1 - differ))
-    return _apart() <= math.ceil(most)
+def _apart(a: Column, b: Column) -> Column:
+    """Bits in which the sketches of the MinHashes differ."""
+    return sum((F.bit_count(a["minhashes"][k].bitwiseXOR(b["minhashes"][k])) for k in range(BITS // 64)), F.lit(0))
 
 
-def _apart() -> Column:
-    return sum((F.bit_count(F.col("of_a")[k].bitwiseXOR(F.col("of_b")[k])) for k in range(BITS // 64)), F.lit(0))
+def _close(a: Column, b: Column, percent: int) -> Column:
+    """Whether two sets can be linked, by both sketches.
+
+    The limit for the MinHashes is five deviations from what a pair at the least similarity has.
+    """
+    differ = (1 - percent / 100) / 2
+    most = BITS * differ + 5 * math.sqrt(BITS * differ * (1 - differ))
+    return may_link(a, b, percent) & (_apart(a, b) <= math.ceil(most))
 
 
 def _sketched(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """Distinct pairs (a, b) whose sketches are close, with ``apart``, the bits in which they differ."""
-    first = sketches.select(F.col("id").alias("a"), F.col("sketch").alias("of_a"))
-    second = sketches.select(F.col("id").alias("b"), F.col("sketch").alias("of_b"))
-    both = pairs.distinct().join(first, "a").join(second, "b")
-    return both.where(_close(percent)).select("a", "b", _apart().alias("apart"))
+    of = lambda end: sketches.select(F.col("id").alias(end), F.col("about").alias(f"about_{end}"))
+    both = pairs.distinct().join(of("a"), "a").join(of("b"), "b")
+    a, b = F.col("about_a"), F.col("about_b")
+    return both.where(_close(a, b, percent)).select("a", "b", _apart(a, b).alias("apart"))
 
 
 def _divided(regions: DataFrame, groups: DataFrame | None) -> DataFrame:
-    """(region, id, group, main) of the regions that hold several components, ``main`` being the largest."""
+    """(region, id, rank, group, main) of the regions that hold several components, ``main`` being the largest."""
     if groups is None:
         rows = regions.withColumn("group", F.col("id"))
     else:
         of = groups.select(F.col("id").alias("of"), "component")
-        rows = regions.join(of, F.col("id") == F.col("of"), "left").select("region", "id", F.coalesce("component", "id").alias("group"))
+        rows = regions.join(of, F.col("id") == F.col("of"), "left").select("region", "id", "rank", F.coalesce("component", "id").alias("group"))
     held = rows.groupBy("region", "group").agg(F.count("*").alias("sets"))
     main = held.groupBy("region").agg(F.max_by("group", F.struct("sets", "group")).alias("main"), F.count("*").alias("groups"))
     return rows.join(main.where("groups > 1").select("region", "main"), "region")
@@ -137,18 +150,20 @@ def _linked(pairs: DataFrame, docs: DataFrame, named: DataFrame, words: int, per
 
 def find_components(docs: DataFrame, named: DataFrame, words: int, percent: int) -> DataFrame:
     """(id, component) of the sets that are linked to others, by the sets' names."""
-    schema = "id long, sketch array<long>, prefixes array<long>, further array<long>"
+    schema = "id long, n long, sketch array<long>, minhashes array<long>, prefixes array<long>, further array<long>"
     signed = store(each_set(docs, words, _describe, schema), "signatures")
     regions = _regions(signed.frame)
-    sketches = signed.frame.select("id", "sketch").join(regions.select("id").distinct(), "id", "left_semi")
+    sketches = signed.frame.select("id", F.struct("n", "sketch", "minhashes").alias("about")).join(regions.select("id").distinct(), "id", "left_semi")
     sketches = stored(sketches.dropDuplicates(["id"]), "sketches")
     signed.drop()
 
     links, groups = None, None
     for turn in range(PIVOT_ROUNDS):
         rows = _divided(regions, groups)
-        pivots = rows.groupBy("region").agg(F.min(F.struct(F.xxhash64("id", F.lit(turn)), "id", "group"))["id"].alias("a"), F.min_by("group", F.struct(F.xxhash64("id", F.lit(turn)), "id")).alias("of"))
-        met = rows.join(pivots, "region").where(F.col("group") != F.col("of")).select("a", F.col("id").alias("b"))
+        # The most central set first, then others.
+        order = F.struct(F.col("rank") if turn == 0 else F.xxhash64("id", F.lit(turn)), "id")
+        pivots = rows.groupBy("region").agg(F.max_by(F.struct("id", "group"), order).alias("pivot"))
+        met = rows.join(pivots, "region").where(F.col("group") != F.col("pivot.group")).select(F.col("pivot.id").alias("a"), F.col("id").alias("b"))
         best = _sketched(met, sketches, percent).groupBy("b").agg(F.min_by("a", F.struct("apart", "a")).alias("a"))
         found = _linked(best, docs, named, words, percent)
         links = found if links is None else links.union(found)

@@ -12,13 +12,14 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.words import WHITE_SPACE, chunks, mix, split_words
 
 # Sets that a task remembers, so that it sends exact copies on only once.
 REMEMBERED = 1 << 20
+SKETCH_BITS = 512
 
 
 def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
@@ -127,6 +128,25 @@ def compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return with_shingles(pairs, sets).select(*pairs.columns, (both * 100 >= union * percent).alias("linked"))
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """Bits that say whether an odd number of shingles fall on them.
+
+    Two sketches differ in at most as many bits as their sets differ in shingles.
+    """
+    held = np.bincount((shingles % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS)
+    return np.packbits((held & 1).astype(np.uint8)).view(np.int64)
+
+
+def may_link(a: Column, b: Column, percent: int) -> Column:
+    """Whether two sets, each a struct of ``n`` and parity ``sketch``, can share ``percent`` of their union.
+
+    No linked pair is ruled out.  The sketches tell most others apart as long as sets differ in
+    fewer shingles than a sketch has bits.
+    """
+    differ = sum((F.bit_count(a["sketch"][k].bitwiseXOR(b["sketch"][k])) for k in range(SKETCH_BITS // 64)), F.lit(0))
+    return F.greatest(differ, F.abs(a["n"] - b["n"])) * (100 + percent) <= (a["n"] + b["n"]) * (100 - percent)
+
+
 def label_documents(named: DataFrame, components: DataFrame) -> DataFrame:
     """(id, n, component) of every document: the smallest id among all documents of its sets' component.
 
