@@ -134,3 +134,21 @@ def test_csv_without_required_column_fails_by_name(spark):
     write(f"{root}/a.csv", "order_id,order_date,quantity\nA-1,1/3/2016,2\n")
     with pytest.raises(Exception, match="missing required column.*sales"):
         read_order_csv(spark, root).collect()
+
+
+def test_wide_exports_keep_every_column(spark):
+    root = tempfile.mkdtemp(prefix="tillcast-wide-")
+    more = [f"note {i}" for i in range(70)]
+    line = ["A-1", "1/3/2016", "2", "100", "0.3", "4.5", '"Desk, ""Pro""\nmodel"', '""']
+    header = ["order_id", "order_date", "quantity", "sales", "discount", "profit", "product_name", "email"]
+    write(f"{root}/a.csv", ",".join(more + header) + "\n" + ",".join([""] * 70 + line) + "\n")
+    row = read_order_csv(spark, root).first()
+    assert (row["discount"], row["profit"], row["product_name"], row["email"]) == ("0.3", "4.5", 'Desk, "Pro"\nmodel', "")
+    assert row["city"] is None
+
+
+def test_leftmost_column_counts_in_objects(spark):
+    root = tempfile.mkdtemp(prefix="tillcast-objects-")
+    write(f"{root}/b/a.csv", "Sales,order_id,order_date,revenue,quantity\n7,O-1,2016-01-05,9,1\n")
+    row = read_bucket_objects(spark, f"{root}/b").first()
+    assert (row["revenue"], row["discount"], row["profit"], row["unit_price"]) == (7.0, 0.0, 0.0, None)

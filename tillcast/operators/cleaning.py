@@ -27,6 +27,7 @@ from tillcast.sources.profiles import (
     CANONICAL_COLUMNS,
     CSV_PROFILE,
     DEFAULT_EMAIL,
+    FILE_PROFILE,
     OBJECT_STORE_PROFILE,
     SHEET_PROFILE,
     SourceProfile,
@@ -119,6 +120,11 @@ def tag_csv_lines(raw: DataFrame, profile: SourceProfile = CSV_PROFILE) -> DataF
     return _finish(tagged, profile, pos, F.concat(F.lit(profile.label_prefix), file_name))
 
 
+def tag_file_rows(raw: DataFrame) -> DataFrame:
+    """Tag the rows of raw order files by the rules of CSV lines; the label names the whole path."""
+    return tag_csv_lines(raw, FILE_PROFILE).withColumn("source", F.concat(F.lit(FILE_PROFILE.label_prefix), "path"))
+
+
 def tag_bucket_rows(raw: DataFrame, profile: SourceProfile = OBJECT_STORE_PROFILE) -> DataFrame:
     """Tag typed workbook/CSV object rows.
 

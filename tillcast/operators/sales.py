@@ -193,3 +193,13 @@ def customer_retention(fact_sales: DataFrame, dim_customer: DataFrame, dim_date:
     )
     size = F.max("customers").over(Window.partitionBy("cohort"))
     return cells.select("cohort", "months_later", "customers", "revenue", (F.col("customers") / size).alias("share"))
+
+
+def latest_year_totals(view: DataFrame) -> DataFrame:
+    """Revenue, profit, quantity and distinct orders per region and category in the latest year with sales."""
+    totals = view.groupBy("year", "region", "category").agg(
+        F.sum("revenue").alias("revenue"), F.sum("profit").alias("profit"),
+        F.sum("quantity").cast("long").alias("quantity"), F.count_distinct("order_id").alias("orders"),
+    )
+    latest = totals.agg(F.max("year").alias("latest"))
+    return totals.join(F.broadcast(latest), F.col("year") == F.col("latest")).drop("latest")

@@ -226,3 +226,16 @@ def decode_facts(facts: DataFrame, dim_date: DataFrame, dim_product: DataFrame,
     r = dim_region.select(F.col("id").alias("region_id"), "city", "country")
     out = facts.join(d, "date_id", "left").join(p, "product_id", "left").join(c, "customer_id", "left").join(r, "region_id", "left")
     return out.select(*FACT_OUTPUT)
+
+
+def whole_facts(facts: DataFrame, dim_product: DataFrame, dim_customer: DataFrame, dim_region: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Every fact with the attributes of its members."""
+    p = dim_product.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"), "category", "subcategory", "brand")
+    c = dim_customer.select(F.col("id").alias("customer_id"), F.col("name").alias("customer_name"), "email", "segment")
+    r = dim_region.select(F.col("id").alias("region_id"), "city", "country", "region")
+    d = dim_date.select(F.col("id").alias("date_id"), F.col("date").alias("order_date"), "week")
+    joined = facts.join(d, "date_id").join(p, "product_id").join(c, "customer_id").join(r, "region_id")
+    return joined.select(
+        "source_order_id", "order_date", "week", "product_name", "category", "subcategory", "brand", "customer_name",
+        "email", "segment", "city", "country", "region", "quantity", "revenue", "profit", "source",
+    )

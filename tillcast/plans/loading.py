@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.text import brand_of
-from tillcast.operators import cleaning, star
-from tillcast.sources.profiles import CANONICAL_COLUMNS, PROFILES
+from tillcast.operators import audit, cleaning, sales, star
+from tillcast.sources.profiles import CANONICAL_COLUMNS, FILE_PROFILE, PROFILES
 from tillcast.session import checkpoint_root, scratch_path
+from tillcast.sources.order_files import LOADED, read_order_files
 from tillcast.sources.warehouse import Warehouse
-from tillcast.tables import read_table
+from tillcast.tables import WAREHOUSE_TABLES, read_table
 
 COMMON_TAGGED = ("src_rank", "src_pos", "source", "raw_order_id", *CANONICAL_COLUMNS, "reject_reason")
 
@@ -152,9 +153,9 @@ def load_statistics_by_source(spark: SparkSession, tables_dir: str) -> DataFrame
     return _named_statistics(tagged, star.new_facts(tagged, read_table(spark, tables_dir, "fact_sales")), "left")
 
 
-def _named_statistics(tagged: DataFrame, new: DataFrame, how: str) -> DataFrame:
+def _named_statistics(tagged: DataFrame, new: DataFrame, how: str, profiles=PROFILES) -> DataFrame:
     """Counters by source name; ``how`` is "left" to list sources without rows too."""
-    names = tagged.sparkSession.createDataFrame([(p.rank, p.name) for p in PROFILES], "src_rank int, name string")
+    names = tagged.sparkSession.createDataFrame([(p.rank, p.name) for p in profiles], "src_rank int, name string")
     counts = [F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in ("extracted", "validated", "inserted", "skipped", "errors")]
     found = star.statistics_by_source(tagged, new)
     return names.join(found, "src_rank", how).select(F.col("name").alias("source"), *counts)
@@ -165,6 +166,72 @@ def order_revenue_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return star.order_revenue_gap(clean_order_lines(spark, tables_dir), read_table(spark, tables_dir, "fact_sales"))
 
 
+def _parsed_order_files(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """What each raw order file is (path, status, missing), and the tagged rows of those that load."""
+    path = scratch_path(spark, "order-files")
+    read_order_files(read_table(spark, tables_dir, "order_files")).write.parquet(path)
+    rows = spark.read.parquet(path)
+    return rows.where("row_no = 0").select("path", "status", "missing"), cleaning.tag_file_rows(rows.where("row_no > 0"))
+
+
+def _file_report(files: DataFrame, tagged: DataFrame, new: DataFrame) -> DataFrame:
+    """Every file with its load counters, zero for files that were not loaded."""
+    error = F.col("reject_reason") == cleaning.ERROR_MISSING_ORDER_ID
+    counts = tagged.groupBy("source").agg(
+        F.count("*").alias("extracted"),
+        F.count_if(F.col("reject_reason").isNull() | error).alias("validated"),
+        F.count_if(error).alias("errors"),
+    )
+    counts = counts.join(new.groupBy("source").agg(F.count("*").alias("inserted")), "source", "left")
+    named = files.withColumn("source", F.concat(F.lit(FILE_PROFILE.label_prefix), "path")).join(counts, "source", "left")
+    named = named.fillna(0, ["extracted", "validated", "inserted", "errors"])
+    skipped = F.col("validated") - F.col("inserted") - F.col("errors")
+    return named.select("path", "status", "missing", "extracted", "validated", "inserted", skipped.alias("skipped"), "errors")
+
+
+def order_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per raw order file: whether it loads, the columns it lacks, and what became of its rows."""
+    files, tagged = _parsed_order_files(spark, tables_dir)
+    return _file_report(files, tagged, star.new_facts(tagged, read_table(spark, tables_dir, "fact_sales")))
+
+
+def order_files_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load raw order files of any layout on top of the warehouse tables; the facts they added.
+
+    The load's folder also gets ``load_files``, the report on every file, and ``failed_files``,
+    the ones set aside.
+    """
+    files, tagged = _parsed_order_files(spark, tables_dir)
+    warehouse = Warehouse(spark, scratch_path(spark, "load"), base=tables_dir)
+    new, _ = _load_batch(warehouse, tagged)
+    warehouse.append("load_files", _file_report(files, tagged, new))
+    warehouse.append("failed_files", files.where(F.col("status") != LOADED))
+    return star.fact_rows(new)
+
+
+def warehouse_bootstrap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First load of all three sources into an empty warehouse; its facts with their members' attributes."""
+    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
+    warehouse.create_missing()
+    run_load(spark, warehouse, tagged_all_sources(spark, tables_dir))
+    return star.whole_facts(*(warehouse.read(name) for name in WAREHOUSE_TABLES))
+
+
+def nightly_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load all three sources, then report the latest year's sales per region and category.
+
+    The report is also appended to ``nightly_sales`` in the load's folder, with its data version.
+    """
+    warehouse = Warehouse(spark, scratch_path(spark, "load"), base=tables_dir)
+    run_load(spark, warehouse, tagged_all_sources(spark, tables_dir))
+    facts = warehouse.read("fact_sales")
+    view = sales.sales_view(facts, *(warehouse.read(name) for name in ("dim_date", "dim_region", "dim_product")))
+    report = sales.latest_year_totals(view)
+    version = audit.data_version(facts).first()["version"]
+    warehouse.append("nightly_sales", report.withColumn("version", F.lit(version)))
+    return warehouse.appended("nightly_sales").drop("version")
+
+
 # ---------------------------------------------------------------- a real load
 
 
@@ -239,7 +306,7 @@ def _load_batch(
         "source",
         F.lit(load_time).cast("timestamp").alias("created_at"),
     )
-    stats = _named_statistics(batch, new, "inner").withColumn("load_id", F.lit(load_id))
+    stats = _named_statistics(batch, new, "inner", (*PROFILES, FILE_PROFILE)).withColumn("load_id", F.lit(load_id))
     rejects = star.rejects_by_source(batch).withColumn("load_id", F.lit(load_id))
     _append_once(warehouse, "load_rejects", rejects, load_id)
     stored = _append_once(warehouse, "load_statistics", stats, load_id)
@@ -261,13 +328,13 @@ def _append_once(warehouse: Warehouse, name: str, rows: DataFrame, load_id: str)
 def _resolve_keys(new: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Look up the four dimension ids of each new fact by natural key (null-safe).
 
-    A natural key stored twice resolves to its smallest id, so a duplicated member can
+    A natural key stored twice resolves to its highest id, so a duplicated member can
     never multiply a fact.
     """
 
     def lookup(name: str, keys: dict[str, str], id_name: str) -> DataFrame:
         dim = warehouse.read(name)
-        return dim.groupBy(*[F.col(k).alias(a) for k, a in keys.items()]).agg(F.min("id").alias(id_name))
+        return dim.groupBy(*[F.col(k).alias(a) for k, a in keys.items()]).agg(F.max("id").alias(id_name))
 
     p = lookup("dim_product", {"name": "_p"}, "product_id")
     c = lookup("dim_customer", {"name": "_c"}, "customer_id")

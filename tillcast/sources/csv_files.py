@@ -52,7 +52,9 @@ OTHER_NAMES = {"order_id": ("Order ID",), "sub_category": ("Sub-Category", "subc
 REQUIRED = ("order_id", "order_date", "quantity", "sales")
 # Value of cells whose column an export lacks; other columns are null then.
 ABSENT = {"discount": "0.0", "profit": "0.0"}
-MAX_COLUMNS = 64
+# Lines with more cells than these are split from their text.
+USUAL_COLUMNS = 64
+_RAW = "raw_line"
 
 
 def header_names(column: str) -> list[str]:
@@ -64,11 +66,26 @@ def decoded_file_path() -> F.Column:
     return F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), r"\+", "%2B"))
 
 
+def split_line(line: F.Column) -> F.Column:
+    """The cells of one line of any width; an unquoted empty cell is null."""
+    cells = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(r'(?s),("[^"]*+(?:""[^"]*+)*+"|[^,]*)'), F.lit(1))
+
+    def value(cell: F.Column) -> F.Column:
+        inside = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
+        return F.when(cell.startswith('"'), inside).when(cell != "", cell)
+
+    return F.transform(cells, value)
+
+
 def _cells(reader, path: str) -> DataFrame:
     """(src_file, cells): every line, header included, as an array of text."""
-    schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(MAX_COLUMNS)])
-    raw = reader.options(**CSV_OPTIONS).schema(schema).csv(path)
-    return raw.select(decoded_file_path().alias("src_file"), F.array(*raw.columns).alias("cells"))
+    usual = [f"c{i}" for i in range(USUAL_COLUMNS)]
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in [*usual, _RAW]])
+    raw = reader.options(**CSV_OPTIONS).option("columnNameOfCorruptRecord", _RAW).schema(schema).csv(path)
+    # The reader keeps the text of every line that doesn't have exactly the usual columns.
+    wide = F.length(_RAW) - F.length(F.replace(F.col(_RAW), F.lit(","), F.lit(""))) >= USUAL_COLUMNS
+    cells = F.when(wide, split_line(F.col(_RAW))).otherwise(F.array(*usual))
+    return raw.select(decoded_file_path().alias("src_file"), cells.alias("cells"))
 
 
 def name_columns(lines: DataFrame, columns: Sequence[str] = EXPORT_HEADER, required: Sequence[str] = REQUIRED) -> DataFrame:

@@ -43,7 +43,9 @@ OBJECT_SCHEMA = T.StructType(
     + [T.StructField(c, T.StringType()) for c in TEXT_FIELDS[1:]]
     + [T.StructField(c, T.DoubleType()) for c in NUMBER_FIELDS]
 )
-# Header names accepted for each output column (the first present wins).
+# Values of columns that an object lacks; other columns are null then.
+ABSENT = {"revenue": 0.0, "discount": 0.0, "profit": 0.0}
+# Header names accepted for each output column.
 HEADER_ALIASES = {
     "order_id": ("order_id", "Order ID"),
     "order_date": ("order_date", "Order Date"),
@@ -85,8 +87,8 @@ def _is_date_format(code: str) -> bool:
     return bool(re.search(r"[dy]", code)) or bool(re.search(r"m.*[dy]|[dy].*m", code))
 
 
-def read_xlsx_first_sheet(content: bytes) -> pd.DataFrame:
-    """Header-keyed records of a workbook's first worksheet (values typed as stored)."""
+def first_sheet_rows(content: bytes) -> list[list]:
+    """Cells of a workbook's first worksheet, header included, typed as stored; missing rows are empty."""
     with zipfile.ZipFile(io.BytesIO(content)) as z:
         names = set(z.namelist())
         shared = []
@@ -128,13 +130,17 @@ def read_xlsx_first_sheet(content: bytes) -> pd.DataFrame:
                 number = float(v.text)
                 value = _EXCEL_EPOCH + dt.timedelta(days=number) if style in date_styles else number
             cells[_column_index(c.get("r"))] = value
-        grid.append(cells)
-    if not grid:
-        return pd.DataFrame()
-    header = grid[0]
-    width = max(header) + 1 if header else 0
-    names = [str(header.get(i)) if header.get(i) is not None else f"column_{i}" for i in range(width)]
-    records = [[cells.get(i) for i in range(width)] for cells in grid[1:]]
+        number = int(row.get("r", len(grid) + 1))
+        grid += [[] for _ in range(number - 1 - len(grid))]
+        grid.append([cells.get(i) for i in range(max(cells, default=-1) + 1)])
+    return grid
+
+
+def read_xlsx_first_sheet(content: bytes) -> pd.DataFrame:
+    """Records of the first worksheet under the names in its header."""
+    header, *rows = first_sheet_rows(content) or [[]]
+    names = [f"column_{i}" if name is None else str(name) for i, name in enumerate(header)]
+    records = [(row + [None] * len(names))[: len(names)] for row in rows if any(v is not None for v in row)]
     return pd.DataFrame(records, columns=names, dtype=object)
 
 
@@ -145,10 +151,9 @@ def _conform(frame: pd.DataFrame, bucket: str, key: str) -> pd.DataFrame:
     out["row_no"] = range(len(frame))
 
     def pick(name):
-        for h in HEADER_ALIASES[name]:
-            if h in frame.columns:
-                return frame[h].reset_index(drop=True)
-        return pd.Series([None] * len(frame), dtype=object)
+        """The leftmost column that goes by one of the names."""
+        hits = [i for i, h in enumerate(frame.columns) if h in HEADER_ALIASES[name]]
+        return frame.iloc[:, hits[0]].reset_index(drop=True) if hits else pd.Series([ABSENT.get(name)] * len(frame), dtype=object)
 
     for c in TEXT_FIELDS:
         col = pick(c)

@@ -105,3 +105,12 @@ SHEET_PROFILE = SourceProfile(
 )
 
 PROFILES = (CSV_PROFILE, OBJECT_STORE_PROFILE, SHEET_PROFILE)
+
+# Raw order files as they lie in storage, read by ``order_files``.
+FILE_PROFILE = SourceProfile(
+    name="order_files",
+    rank=4,
+    label_prefix="AWS S3: ",
+    position=("path", "row_no"),
+    columns={**_COMMON, "subcategory": "subcategory", "quantity": "quantity", "revenue": "revenue"},
+)

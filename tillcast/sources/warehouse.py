@@ -16,6 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 from tillcast.tables import WAREHOUSE_TABLES, read_table, table_path
 
 
+# Columns of the warehouse tables, for a warehouse that starts empty.
+SCHEMAS = {
+    "fact_sales": "id long, source_order_id string, date_id long, product_id long, customer_id long, region_id long, "
+    "quantity int, unit_price double, revenue double, discount double, profit double, source string, created_at timestamp",
+    "dim_product": "id long, name string, category string, subcategory string, brand string",
+    "dim_customer": "id long, name string, email string, city string, country string, segment string",
+    "dim_region": "id long, city string, country string, region string",
+    "dim_date": "id long, date date, year int, month int, quarter int, week int",
+}
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str, base: str | None = None):
         self.spark = spark
@@ -43,6 +54,12 @@ class Warehouse:
         fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return fs.exists(hpath)
 
+    def create_missing(self) -> None:
+        """Create the warehouse tables that don't exist yet, without rows."""
+        for name, schema in SCHEMAS.items():
+            if not self.exists(name):
+                self.append(name, self.spark.createDataFrame([], schema))
+
     def append(self, name: str, df: DataFrame) -> None:
         df.write.mode("append").parquet(self.path(name))
 
