@@ -46,8 +46,8 @@ def warehouse_audit(tables: dict[str, DataFrame]) -> DataFrame:
         dtypes = dict(df.dtypes)
         aggs, entries = [], []
         key = NATURAL_KEYS[name]
-        distinct = F.count_distinct(F.col(key[0])) if len(key) == 1 else F.count_distinct(F.struct(*key))
-        aggs.append((F.count(F.lit(1)) - distinct).alias("dup"))
+        # In a struct, null counts as one key.
+        aggs.append((F.count(F.lit(1)) - F.count_distinct(F.struct(*key))).alias("dup"))
         entries.append(("duplicate_key", name, ",".join(key), "dup"))
         for col, dtype in df.dtypes:
             if dtype == "string":

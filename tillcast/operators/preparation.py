@@ -97,26 +97,21 @@ def clip_outliers_iqr(long: DataFrame, keys: Sequence[str] = SERIES_KEYS, cap: f
     return staged.select(*keys, "feature", "date", clipped.alias("value"))
 
 
-def finite_feature_guard(long: DataFrame, n_features: int, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
-    """Per series: rows, cells and the cells zeroed for being null, NaN or infinite.
+def finite(value: Column) -> Column:
+    """The value itself; the job fails if it is null, NaN or infinite."""
+    return F.when(is_missing(value), F.raise_error(F.lit("non-finite model feature")).cast("double")).otherwise(value)
 
-    Replacement happens in the same pass and ``assert_true`` fails the job if any
-    non-finite value survives it.
+
+def finite_feature_guard(long: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+    """Per series: rows, checked cells, and the cells zeroed for being null, NaN or infinite.
+
+    Every cell is checked after the replacement; one that is still not finite fails the job.
     """
     bad = is_missing(F.col("value"))
-    replaced_value = F.when(bad, F.lit(0.0)).otherwise(F.col("value"))
-    checked = long.select(
-        *keys,
-        "date",
-        bad.alias("_bad"),
-        F.assert_true(~is_missing(replaced_value), "non-finite model feature after replacement").alias("_ok"),
-    )
-    out = checked.groupBy(*keys).agg(
-        F.count_distinct("date").alias("rows"),
-        F.count_if(F.col("_bad")).alias("replaced"),
-        F.count(F.col("_ok")).alias("_checked"),
+    cell = finite(F.when(bad, F.lit(0.0)).otherwise(F.col("value")))
+    return long.select(*keys, "date", bad.alias("bad"), cell.alias("cell")).groupBy(*keys).agg(
+        F.count_distinct("date").alias("rows"), F.count("cell").alias("cells"), F.count_if("bad").alias("replaced")
     )
-    return out.select(*keys, "rows", (F.col("rows") * F.lit(n_features)).alias("cells"), "replaced")
 
 
 def standardize(long: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:

@@ -96,11 +96,14 @@ def lag_columns(x: str, keys: Sequence[str] = SERIES_KEYS, lags: Sequence[int] =
 
 def _full_frame(x: str, n: int, keys: Sequence[str]):
     frame = _w(keys).rowsBetween(1 - n, 0)
-    return frame, F.count(F.col(x)).over(frame) == n
+    return frame, F.count(F.lit(1)).over(frame) == n
 
 
 def moving_average_columns(x: str, keys: Sequence[str] = SERIES_KEYS, windows: Sequence[int] = MOVING_WINDOWS) -> list[Column]:
-    """Trailing means over n rows including the current one; null until n values exist."""
+    """Trailing means over n rows including the current one; null until n rows exist.
+
+    A day without a value takes up its row but has no part in the result.
+    """
     out = []
     for n in windows:
         frame, full = _full_frame(x, n, keys)
@@ -109,7 +112,10 @@ def moving_average_columns(x: str, keys: Sequence[str] = SERIES_KEYS, windows: S
 
 
 def rolling_std_columns(x: str, keys: Sequence[str] = SERIES_KEYS, windows: Sequence[int] = STD_WINDOWS) -> list[Column]:
-    """Trailing sample standard deviations over n rows; null until n values exist."""
+    """Trailing sample standard deviations over n rows; null until n rows exist.
+
+    A day without a value takes up its row but has no part in the result.
+    """
     out = []
     for n in windows:
         frame, full = _full_frame(x, n, keys)

@@ -43,7 +43,9 @@ ADF_CRITICAL = {
     "10%": (-2.56677, -1.5384, -2.809, 0.0),
 }
 MIN_ADF_ROWS = 10
-MAX_P, MAX_D, MAX_Q = 10, 3, 10
+MAX_ORDER, MAX_D = 10, 3
+# Rows that every candidate fit needs.
+MIN_FITTED = 10
 
 
 def _normal_cdf(x: float) -> float:
@@ -193,19 +195,24 @@ def _long_order(n: int) -> int:
     return max(1, min(int(10 * math.log10(max(n, 2))), n // 4))
 
 
-def search_order(y: np.ndarray) -> dict:
-    """Stepwise (p, d, q) search; AIC-comparable because every fit uses one sample."""
+def search_order(y: np.ndarray, max_order: int = MAX_ORDER) -> dict:
+    """Stepwise (p, d, q) search; AIC-comparable because every fit uses one sample.
+
+    p and q go up to ``max_order``.  In a series too short for that, up to what leaves enough
+    rows to fit; the limit used is part of the result.
+    """
     y = np.asarray(y, dtype=np.float64)
+    none = {"p": 1, "d": 1, "q": 1, "aic": None, "max_order": None}
     if len(y) < 20 or np.ptp(y) == 0:
-        return {"status": "short_series" if len(y) < 20 else "constant_series", "p": 1, "d": 1, "q": 1, "aic": None}
+        return {"status": "short_series" if len(y) < 20 else "constant_series", **none}
     d = choose_d(y)
     z = difference(y, d)
     m = _long_order(len(z))
-    max_p = min(MAX_P, len(z) // 10)
-    max_q = min(MAX_Q, len(z) // 10)
-    start = m + max(max_p, max_q)
-    if len(z) - start < 10:
-        return {"status": "short_series", "p": 1, "d": 1, "q": 1, "aic": None}
+    limit = min(max_order, len(z) - m - MIN_FITTED)
+    if limit < 0:
+        return {"status": "short_series", **none}
+    max_p = max_q = limit
+    start = m + limit
     e = _long_ar_residuals(z, m)
     cache: dict[tuple[int, int], float] = {}
 
@@ -225,7 +232,7 @@ def search_order(y: np.ndarray) -> dict:
             p, q = p0 + dp, q0 + dq
             if 0 <= p <= max_p and 0 <= q <= max_q and aic(p, q) < aic(*best) - 1e-9:
                 best, improved = (p, q), True
-    return {"status": "ok", "p": best[0], "d": d, "q": best[1], "aic": aic(*best)}
+    return {"status": "ok", "p": best[0], "d": d, "q": best[1], "aic": aic(*best), "max_order": limit}
 
 
 ORDER_FIELDS = [
@@ -234,12 +241,15 @@ ORDER_FIELDS = [
     T.StructField("d", T.IntegerType()),
     T.StructField("q", T.IntegerType()),
     T.StructField("aic", T.DoubleType()),
+    T.StructField("max_order", T.IntegerType()),
 ]
 
 
-def arima_order(series: DataFrame, x: str = "daily_revenue", keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
-    """Non-seasonal ARIMA order per series (p, q up to 10, d up to 3); (1,1,1) on failure."""
-    return _series_apply(series, x, keys, ORDER_FIELDS, search_order)
+def arima_order(
+    series: DataFrame, x: str = "daily_revenue", keys: Sequence[str] = SERIES_KEYS, max_order: int = MAX_ORDER
+) -> DataFrame:
+    """Non-seasonal ARIMA order per series (p, q up to ``max_order``, d up to 3); (1,1,1) on failure."""
+    return _series_apply(series, x, keys, ORDER_FIELDS, lambda y: search_order(y, max_order))
 
 
 def _undifference_coefs(d: int) -> list[float]:

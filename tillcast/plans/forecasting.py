@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillcast.operators import models, preparation, series, statistical
+from tillcast.operators import models, preparation, series, statistical, stored_models
 from tillcast.session import checkpoint_root, group_partitions, scratch_path
 from tillcast.sources.warehouse import Warehouse
 from tillcast.tables import read_table
@@ -20,6 +20,7 @@ from tillcast.tables import read_table
 KEYS = series.SERIES_KEYS
 X = "daily_revenue"
 HORIZON_DAYS = 30
+BACKTEST_DAYS = (30, 60, 90)
 TEST_SIZE = 0.2
 LEVEL_KEYS = ("level", *KEYS)
 
@@ -39,8 +40,16 @@ def _series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _kept_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The series, at most a row a day each, written once for jobs that read them several times."""
-    checkpoint_root(spark)
-    return _series(spark, tables_dir).checkpoint(eager=True)
+    return _spread(_series(spark, tables_dir), KEYS)
+
+
+def _spread(rows: DataFrame, keys) -> DataFrame:
+    """The rows, written once, with their series dealt out to all cores.
+
+    Adaptive execution would merge so few bytes into one task, but each series is long work.
+    """
+    checkpoint_root(rows.sparkSession)
+    return rows.checkpoint(eager=True).repartition(group_partitions(rows), *keys)
 
 
 def _raw_long(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,7 +126,7 @@ def clip_outliers_iqr(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def finite_feature_guard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return preparation.finite_feature_guard(_clipped_long(spark, tables_dir), len(series.model_feature_names(X)))
+    return preparation.finite_feature_guard(_clipped_long(spark, tables_dir))
 
 
 def standardize_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -181,6 +190,57 @@ def _ensemble(s: DataFrame) -> DataFrame:
     return models.ensemble_forecast(fitted, s, series.forecast_horizon(s, HORIZON_DAYS), X)
 
 
+def clipped_features(s: DataFrame, keys=KEYS) -> DataFrame:
+    """The features of every series row as the models get them, before scaling."""
+    feats = series.model_feature_names(X)
+    return preparation.clip_wide(series.feature_matrix(s, X, keys), feats, keys)
+
+
+def series_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit both models of every series and store them as rows, from which later runs can score."""
+    s, feats = _kept_series(spark, tables_dir), series.model_feature_names(X)
+    fitted = models.fit_series_models(models.model_input(s, X, KEYS, TEST_SIZE), feats, KEYS)
+    scaling = stored_models.feature_scaling(clipped_features(s), feats, KEYS)
+    out = Warehouse(spark, scratch_path(spark, "series-models"))
+    fitted = fitted.select(*KEYS, "model", "status", "params").checkpoint(eager=True)
+    out.append("series_models", stored_models.model_rows(fitted, scaling, feats, KEYS))
+    return out.appended("series_models")
+
+
+def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecasts as they would have been made 30, 60 and 90 days before each series' end, and their errors."""
+    return backtest(_series(spark, tables_dir))
+
+
+def backtest(s: DataFrame, days_back=BACKTEST_DAYS) -> DataFrame:
+    """Per series and cut-off: the flat forecast from earlier rows only, against the days that followed.
+
+    A copy of each series up to each cut-off is a series of its own, so one pass makes all
+    forecasts and none can see later sales.  Days without a value count as 0.
+    """
+    keys = [*KEYS, "cutoff"]
+    s = _spread(s.select(*KEYS, "date", *[F.coalesce(m, F.lit(0)).alias(m) for m in series.METRICS]), KEYS)
+    last = F.max("date").over(Window.partitionBy(*KEYS))
+    replays = s.withColumn("last", last).withColumn("cutoff", F.explode(F.array(*[F.date_sub("last", d) for d in days_back])))
+    history = _spread(replays.where(F.col("date") <= F.col("cutoff")).drop("last"), keys)
+    enough = history.groupBy(*keys).agg(F.count("*").alias("history_rows"), F.avg(X).alias("naive")).where("history_rows > 1")
+
+    fitted = models.fit_series_models(models.model_input(history, X, keys, TEST_SIZE), series.model_feature_names(X), keys)
+    day = history.select(*keys).distinct().withColumn("date", F.col("cutoff"))
+    made = models.ensemble_forecast(fitted, history, day, X, keys)
+    made = made.select(*[F.col(k).alias(f"of_{k}") for k in keys], "forecast", "lr_forecast")
+    made = enough.join(made, [F.col(k).eqNullSafe(F.col(f"of_{k}")) for k in keys]).select(*enough.columns, "forecast", "lr_forecast")
+
+    later = replays.where((F.col("date") > F.col("cutoff")) & (F.date_diff("date", "cutoff") <= HORIZON_DAYS))
+    later = later.select(*[F.col(k).alias(f"of_{k}") for k in keys], F.col(X).alias("actual"))
+    both = made.join(later, [F.col(k).eqNullSafe(F.col(f"of_{k}")) for k in keys], "left")
+    error = lambda guess: F.avg(F.abs(F.col("actual") - F.col(guess)))
+    return both.groupBy(*keys, "history_rows", "naive", "forecast", "lr_forecast").agg(
+        F.count("actual").alias("actual_days"), F.avg("actual").alias("actual_mean"),
+        error("forecast").alias("forecast_mae"), error("naive").alias("naive_mae"),
+    ).select(*keys, "history_rows", "actual_days", "actual_mean", "forecast", "lr_forecast", "forecast_mae", "naive_mae")
+
+
 def level_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forecast revenue, quantity and orders of the whole business, each region and each category.
 
@@ -191,7 +251,8 @@ def level_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
     filled = [F.coalesce(m, F.lit(0)).alias(m) for m in series.METRICS]
     slices = series.daily_series_slices(_cube(spark, tables_dir)).where("level <> 'region_category'")
     out = Warehouse(spark, scratch_path(spark, "level-forecasts"))
-    s = slices.select(*keys, "date", *filled).repartition(group_partitions(slices), *keys).checkpoint(eager=True)
+    s = slices.select(*keys, "date", *filled)
+    s = _spread(s, keys)
     for metric in series.METRICS:
         inputs = models.model_input(s, metric, keys, TEST_SIZE)
         fitted = models.fit_series_models(inputs, series.model_feature_names(metric), keys).checkpoint(eager=True)
@@ -289,7 +350,7 @@ def run_revenue_forecast(
     if not 7 <= days <= 90:
         raise ValueError("days must be between 7 and 90")
     out = Warehouse(spark, out_root)
-    s = _series(spark, tables_dir).checkpoint(eager=True)
+    s = _kept_series(spark, tables_dir)
     feats = series.model_feature_names(metric)
     inputs = models.model_input(s, metric, KEYS, test_size)
     fitted = models.fit_series_models(inputs, feats, KEYS).checkpoint(eager=True)
