@@ -138,3 +138,17 @@ def test_rows_that_share_an_id_are_judged_alone(spark, monkeypatch):
     kept = jaccard_join.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert values(kept) == [(0, text("b")), (1, text("a")), (1, text("c")), (2, text("d"))]
+
+
+def test_lines_of_rows_that_share_an_id(spark):
+    rows = [(1, "river mill one\nonly here"), (1, "nowhere else\nother words\nriver mill one"), (None, "nowhere else"), (None, None)]
+    out = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    assert sorted(str(r["text"]) for r in out) == ["", "None", "nowhere else\nother words", "river mill one\nonly here"]
+
+
+def test_sets_far_from_every_pivot(docs, monkeypatch):
+    """With few direct comparisons, the rest is found through common differences."""
+    found = lambda: {r[0]: r[2] for r in jaccard_join.group_near_duplicates(docs).collect()}
+    expected = found()
+    monkeypatch.setattr(jaccard_join, "DIRECT", 3)
+    assert found() == expected
