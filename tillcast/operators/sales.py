@@ -203,3 +203,26 @@ def latest_year_totals(view: DataFrame) -> DataFrame:
     )
     latest = totals.agg(F.max("year").alias("latest"))
     return totals.join(F.broadcast(latest), F.col("year") == F.col("latest")).drop("latest")
+
+
+def revenue_completeness(fact_sales: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Per order month and month of loading: orders and revenue known by then, and their share of all.
+
+    Facts shrink to one row per pair of months before the running totals.
+    """
+    days = dim_date.select(F.col("id").alias("date_id"), F.trunc("date", "month").alias("order_month"))
+    loaded = F.to_utc_timestamp("created_at", F.current_timezone())
+    months = (F.year(loaded) - F.year("order_month")) * 12 + F.month(loaded) - F.month("order_month")
+    cells = fact_sales.select("date_id", "created_at", "revenue").join(days, "date_id")
+    cells = cells.groupBy("order_month", months.cast("int").alias("months_later")).agg(
+        F.count("*").alias("orders"), F.sum("revenue").alias("revenue")
+    )
+    month = Window.partitionBy("order_month")
+    so_far = month.orderBy("months_later").rowsBetween(Window.unboundedPreceding, 0)
+    known = F.sum("orders").over(so_far)
+    return cells.select(
+        "order_month", "months_later", "orders", "revenue",
+        known.alias("known_orders"),
+        F.sum("revenue").over(so_far).alias("known_revenue"),
+        (known / F.sum("orders").over(month)).alias("known_share"),
+    )

@@ -24,6 +24,7 @@ MOVING_WINDOWS = (7, 14, 30, 60)
 EWMA_SPANS = (7, 30)
 STD_WINDOWS = (7, 30)
 ROC_LAGS = (7, 30)
+ALERT_ROWS = 30
 CALENDAR = ("trend", "day_of_week", "month", "quarter", "day_of_month", "day_of_year", "is_weekend")
 
 
@@ -71,6 +72,31 @@ def daily_series_slices(cube: DataFrame) -> DataFrame:
     )
 
 
+def sales_alerts(slices: DataFrame, x: str = "daily_revenue", rows: int = ALERT_ROWS, deviations: float = 3.0) -> DataFrame:
+    """Days on which a series left the range of the ``rows`` rows before it.
+
+    ``slices`` are series of every level.  A missing value counts as 0; a day is judged once
+    enough earlier rows exist.  After equal values, any other value is an alert.
+    """
+    keys = ("level", *SERIES_KEYS)
+    before = _w(keys).rowsBetween(-rows, -1)
+    value = F.coalesce(F.col(x).cast("double"), F.lit(0.0))
+    judged = slices.select(*keys, "date", value.alias(x)).select(
+        *keys, "date", x,
+        F.count(F.lit(1)).over(before).alias("known"),
+        F.avg(x).over(before).alias("mean"),
+        F.stddev_samp(x).over(before).alias("spread"),
+        F.min(x).over(before).alias("low"),
+        F.max(x).over(before).alias("high"),
+    ).where(F.col("known") == rows)
+    flat = F.col("low") == F.col("high")
+    judged = judged.withColumn("expected", F.when(flat, F.col("low")).otherwise(F.col("mean")))
+    judged = judged.withColumn("deviation", F.when(flat, F.lit(0.0)).otherwise(F.col("spread")))
+    found = judged.where(F.abs(F.col(x) - F.col("expected")) > deviations * F.col("deviation"))
+    direction = F.when(F.col(x) > F.col("expected"), F.lit("high")).otherwise(F.lit("low"))
+    return found.select(*keys, "date", x, "expected", "deviation", direction.alias("direction"))
+
+
 def region_category_series(cube: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
     """The finest series: one row per (keys, date) with the three metrics.
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.text import brand_of
 from tillcast.operators.cleaning import loadable_rows, rejected_rows, valid_rows
+from tillcast.sources.profiles import CSV_PROFILE
 
 ORDER_POSITION = ("src_rank", "src_pos")
 FACT_OUTPUT = (
@@ -218,6 +219,21 @@ def order_revenue_gap(clean: DataFrame, fact_sales: DataFrame) -> DataFrame:
     )
 
 
+def whole_orders(tagged: DataFrame) -> DataFrame:
+    """Every line of each order, taken from the file, object or sheet that names the order first.
+
+    Lines elsewhere are re-sendings.  Exported CSV lines repeat as copies, which count once.
+    """
+    rows = loadable_rows(tagged)
+    first = rows.groupBy("order_id").agg(F.min(_position()).alias("first"))
+    here = F.col("src_rank") == F.col("first.src_rank")
+    for part in ("p1", "p2"):
+        here &= F.col(f"src_pos.{part}").eqNullSafe(F.col(f"first.src_pos.{part}"))
+    lines = rows.join(first, "order_id").where(here).drop("first")
+    exported = F.col("src_rank") == CSV_PROFILE.rank
+    return lines.where(exported).dropDuplicates(["order_id", "src_pos"]).unionByName(lines.where(~exported))
+
+
 def decode_facts(facts: DataFrame, dim_date: DataFrame, dim_product: DataFrame, dim_customer: DataFrame, dim_region: DataFrame) -> DataFrame:
     """Stored facts with their natural keys (order date, product, customer, location)."""
     d = dim_date.select(F.col("id").alias("date_id"), F.col("date").alias("order_date"))
@@ -239,3 +255,13 @@ def whole_facts(facts: DataFrame, dim_product: DataFrame, dim_customer: DataFram
         "source_order_id", "order_date", "week", "product_name", "category", "subcategory", "brand", "customer_name",
         "email", "segment", "city", "country", "region", "quantity", "revenue", "profit", "source",
     )
+
+
+def named_lines(lines: DataFrame, dim_date: DataFrame, dim_product: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """Line facts with their order date, product and customer name; null where no member matches."""
+    d = dim_date.select(F.col("id").alias("date_id"), F.col("date").alias("order_date"))
+    p = dim_product.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"))
+    c = dim_customer.select(F.col("id").alias("customer_id"), F.col("name").alias("customer_name"))
+    return lines.join(d, "date_id", "left").join(p, "product_id", "left").join(c, "customer_id", "left").select(
+        "source_order_id", "position", "order_date", "product_name", "customer_name", "quantity", "revenue", "profit", "source"
+    )

@@ -12,7 +12,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillcast.operators import models, preparation, series, statistical, stored_models
+from tillcast.operators import models, preparation, series, stationarity, statistical, stored_models
 from tillcast.session import checkpoint_root, group_partitions, scratch_path
 from tillcast.sources.warehouse import Warehouse
 from tillcast.tables import read_table
@@ -73,6 +73,11 @@ def daily_series_slices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.daily_series_slices(_cube(spark, tables_dir))
 
 
+def sales_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which revenue left its recent range, for every series of every level."""
+    return series.sales_alerts(series.daily_series_slices(_cube(spark, tables_dir)), X)
+
+
 def lag_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = _series(spark, tables_dir)
     return s.select(*KEYS, "date", X, *series.lag_columns(X))
@@ -296,6 +301,11 @@ def adf_stationarity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return statistical.adf_stationarity(_series(spark, tables_dir), X)
 
 
+def differencing_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each series must be differenced until the KPSS test calls it stationary."""
+    return stationarity.differencing_order(_series(spark, tables_dir), X, KEYS)
+
+
 def arima_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     return statistical.arima_order(_series(spark, tables_dir), X)
 

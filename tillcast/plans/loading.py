@@ -13,8 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.functions.parse import finite_or_null
 from tillcast.functions.text import brand_of
-from tillcast.operators import audit, cleaning, sales, star
+from tillcast.operators import audit, baskets, cleaning, members, sales, star
 from tillcast.sources.profiles import CANONICAL_COLUMNS, FILE_PROFILE, PROFILES
 from tillcast.session import checkpoint_root, scratch_path
 from tillcast.sources.order_files import LOADED, read_order_files
@@ -232,9 +233,66 @@ def nightly_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warehouse.appended("nightly_sales").drop("version")
 
 
+def basket_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which products customers buy in one order, over the valid rows of all three sources."""
+    rows = baskets.order_products(cleaning.loadable_rows(tagged_all_sources(spark, tables_dir)))
+    path = scratch_path(spark, "baskets")
+    rows.write.parquet(path)
+    return baskets.basket_pairs(spark.read.parquet(path))
+
+
+def order_line_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales facts with one row per order line, for all orders of the sources and the warehouse."""
+    warehouse = Warehouse(spark, scratch_path(spark, "line-facts"), base=tables_dir)
+    load_line_facts(warehouse, tagged_all_sources(spark, tables_dir))
+    dims = [warehouse.read(name) for name in ("dim_date", "dim_product", "dim_customer")]
+    return star.named_lines(warehouse.appended("fact_lines"), *dims)
+
+
+def merge_duplicate_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge members stored twice into a new warehouse folder; what became of every member."""
+    merged = Warehouse(spark, scratch_path(spark, "merged"))
+    return merge_members(Warehouse(spark, tables_dir), merged)
+
+
+def merge_members(warehouse: Warehouse, merged: Warehouse) -> DataFrame:
+    """Write the warehouse tables without duplicate members to ``merged``, with facts that follow.
+
+    ``member_merges`` is written first and says, for each member, which one stands for it.
+    """
+    facts = warehouse.read("fact_sales")
+    for table in members.NATURAL_KEYS:
+        merged.append("member_merges", members.member_merges(table, warehouse.read(table), facts))
+    merges = merged.appended("member_merges")
+    for table in members.NATURAL_KEYS:
+        merged.append(table, members.kept_members(warehouse.read(table), merges.where(F.col("table_name") == table)))
+    merged.append("fact_sales", members.repoint_facts(facts, merges))
+    return merges
+
+
 # ---------------------------------------------------------------- a real load
 
 
+def load_line_facts(warehouse: Warehouse, tagged: DataFrame, load_id: str = "line-facts") -> None:
+    """Fill ``fact_lines``: all lines of the batch's orders, and the stored fact of every other order.
+
+    Unseen members are appended and rejected rows set aside first.  Orders that ``fact_lines``
+    already holds are left alone, so a rerun under the same ``load_id`` adds nothing.
+    """
+    batch = _stored_batch(tagged)
+    _append_members(warehouse, batch)
+    _append_once(warehouse, "load_rejects", star.rejects_by_source(batch).withColumn("load_id", F.lit(load_id)), load_id)
+    orders = cleaning.loadable_rows(batch).select(F.col("order_id").alias("source_order_id"))
+    columns = ("source_order_id", "position", "date_id", "product_id", "customer_id", "region_id", "quantity", "revenue", "discount", "profit", "source")
+    lines = star.whole_orders(batch).withColumn("source_order_id", F.col("order_id")).withColumn("position", F.col("src_pos.p3"))
+    others = warehouse.read("fact_sales").join(orders, "source_order_id", "left_anti").withColumn("position", F.lit(None).cast("bigint"))
+    others = others.withColumn("profit", finite_or_null(F.col("profit")))
+    rows = _resolve_keys(lines, warehouse).select(*columns).unionByName(others.select(*columns))
+    if warehouse.exists("fact_lines"):
+        rows = rows.join(warehouse.appended("fact_lines").select("source_order_id"), "source_order_id", "left_anti")
+    warehouse.append("fact_lines", rows)
+
+
 def _dimension_id(*cols) -> F.Column:
     """Deterministic surrogate for a new member: a 64-bit hash of its whole natural key.
 
@@ -253,8 +311,8 @@ def run_load(
 ) -> DataFrame:
     """Append one tagged batch to the warehouse and return its statistics, one row per source.
 
-    Steps: materialise the tagged batch (a reliable checkpoint, so the batch is read
-    once and survives executor loss); append unseen product, customer, region and date
+    Steps: write the tagged batch to the shared folder, so it is parsed once and survives
+    executor loss; append unseen product, customer, region and date
     members; append the counters to ``load_statistics`` and the rejected rows to
     ``load_rejects``; append the kept first line of each new order, resolved to dimension
     ids and stamped with ``load_time``.  Loading a batch again appends no fact.  A load
@@ -264,15 +322,15 @@ def run_load(
     return _load_batch(warehouse, tagged, load_time, load_id)[1]
 
 
-def _load_batch(
-    warehouse: Warehouse, tagged: DataFrame, load_time: dt.datetime | None = None, load_id: str | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """The new facts with their natural keys, and the statistics of the load."""
-    load_time = load_time or dt.datetime.now(dt.timezone.utc)
-    load_id = load_id or load_time.strftime("%Y%m%dT%H%M%S%f")
-    checkpoint_root(warehouse.spark)
-    batch = tagged.checkpoint(eager=True)
+def _stored_batch(tagged: DataFrame) -> DataFrame:
+    """The tagged batch, parsed once and kept in columns, so each later step reads only what it needs."""
+    path = scratch_path(tagged.sparkSession, "batch")
+    tagged.write.parquet(path)
+    return tagged.sparkSession.read.schema(tagged.schema).parquet(path)
 
+
+def _append_members(warehouse: Warehouse, batch: DataFrame) -> None:
+    """Append the products, customers, regions and dates that the dimensions lack."""
     dims = {
         "dim_product": star.new_dim_products(batch, warehouse.read("dim_product")).select(
             _dimension_id("name").alias("id"), "name", "category", "subcategory", "brand"
@@ -287,8 +345,19 @@ def _load_batch(
             _dimension_id("date").alias("id"), "date", "year", "month", "quarter", "week"
         ),
     }
-    for name, members in dims.items():
-        warehouse.append(name, members.checkpoint(eager=True))
+    checkpoint_root(warehouse.spark)
+    for name, unseen in dims.items():
+        warehouse.append(name, unseen.checkpoint(eager=True))
+
+
+def _load_batch(
+    warehouse: Warehouse, tagged: DataFrame, load_time: dt.datetime | None = None, load_id: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The new facts with their natural keys, and the statistics of the load."""
+    load_time = load_time or dt.datetime.now(dt.timezone.utc)
+    load_id = load_id or load_time.strftime("%Y%m%dT%H%M%S%f")
+    batch = _stored_batch(tagged)
+    _append_members(warehouse, batch)
 
     new = star.new_facts(batch, warehouse.read("fact_sales")).checkpoint(eager=True)
     facts = _resolve_keys(new, warehouse).select(

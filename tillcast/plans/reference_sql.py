@@ -10,6 +10,8 @@ from __future__ import annotations
 from importlib import resources
 
 FRAGMENTS = ("clean_lines", "sales_rows", "series_rows")
+# Queries that others build on; they are substituted first, since they name fragments themselves.
+SHARED = ("daily_series_slices",)
 
 
 def _text(name: str) -> str:
@@ -18,7 +20,7 @@ def _text(name: str) -> str:
 
 def reference_sql(name: str) -> str:
     sql = _text(name)
-    for frag in FRAGMENTS:
+    for frag in (*SHARED, *FRAGMENTS):
         token = "{" + frag + "}"
         if token in sql:
             sql = sql.replace(token, _text(frag))

@@ -191,3 +191,8 @@ def product_report_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Of the customers who first bought in a month, how many buy again in each later month."""
     return sales.customer_retention(*[read_table(spark, tables_dir, t) for t in ("fact_sales", "dim_customer", "dim_date")])
+
+
+def revenue_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each month's sales was known after each further month of loading."""
+    return sales.revenue_completeness(read_table(spark, tables_dir, "fact_sales"), read_table(spark, tables_dir, "dim_date"))
