@@ -3,8 +3,8 @@
 A text is cut into overlapping chunks that cover all of it.  Learned filters slide over
 each chunk's bytes; the strongest answer of every filter in a chunk goes into a logistic
 layer, and the mean over the chunks gives the text's score.  The network is trained with
-NumPy on the Spark driver from at most ``SAMPLE`` labelled texts of each class, at most
-``PIECES`` chunks each, so its cost is fixed.  Every text is scored whole.
+NumPy on the Spark driver from all chunks of at most ``SAMPLE`` labelled texts of each class.
+Every text is scored whole, too.
 
 Defined cases: a null or empty text is one chunk of padding; without labelled texts of both
 classes every score is 0.5; a text with several labels trains under each; other columns
@@ -24,8 +24,7 @@ from pyspark.sql import functions as F
 from tillcast.llm.words import chunks, text_buffer
 from tillcast.session import ship_with_functions
 
-SAMPLE = 1500
-PIECES = 6
+SAMPLE = 400
 CHUNK, WIDTH, STRIDE, FILTERS = 256, 8, 2, 48
 STEP = CHUNK - WIDTH + STRIDE
 PLACES = (CHUNK - WIDTH) // STRIDE + 1
@@ -117,24 +116,14 @@ def train(pieces: np.ndarray, good: np.ndarray, texts: np.ndarray) -> Network:
 
 
 def _sample(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Chunks of a fixed number of labelled texts, their class, and the number of their text."""
+    """All chunks of a fixed number of labelled texts, their class, and the number of their text."""
     order = F.xxhash64("label_id")
     picked = labels.where("good = 0").orderBy(order).limit(SAMPLE).union(labels.where("good = 1").orderBy(order).limit(SAMPLE))
-
-    def some(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in chunks(batch, "text"):
-                pieces, count = cut(part.column("text"))
-                ends = np.cumsum(count)
-                rows = [pieces[np.unique(np.linspace(e - n, e - 1, PIECES).astype(int))].tobytes() for e, n in zip(ends, count, strict=True)]
-                yield pa.RecordBatch.from_arrays([part.column("id"), part.column("good"), pa.array(rows, pa.binary())], ["id", "good", "pieces"])
-
-    met = docs.join(F.broadcast(picked), docs["id"] == picked["label_id"]).select("id", "good", "text")
-    rows = sorted(met.mapInArrow(some, "id long, good int, pieces binary").collect())
-    pieces = [np.frombuffer(r["pieces"], np.uint8).reshape(-1, CHUNK) for r in rows]
-    count = [len(p) for p in pieces]
-    good = np.repeat([r["good"] for r in rows], count)
-    return np.concatenate([np.zeros((0, CHUNK), np.uint8), *pieces]), good, np.repeat(np.arange(len(rows)), count)
+    met = docs.join(F.broadcast(picked), docs["id"] == picked["label_id"])
+    rows = sorted(met.select("id", "good", F.coalesce("text", F.lit("")).alias("text")).collect())
+    pieces, count = cut(pa.array([r["text"] for r in rows], pa.large_string()))
+    good = np.repeat(np.array([r["good"] for r in rows], int), count)
+    return pieces, good, np.repeat(np.arange(len(rows)), count)
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
