@@ -18,6 +18,20 @@ def test_mixing_meets_the_repetition_limit(docs, empty):
     assert mixing.mix_sources(empty).count() == 0
 
 
+def test_mixed_documents_come_in_blocks(spark):
+    rows = spark.range(3000).select(
+        F.lit(7).alias("doc_id"), F.when(F.col("id") < 2500, "web").otherwise("books").alias("source"),
+        F.repeat(F.lit("x"), F.lit(40)).alias("text"),
+    )
+    mixture = mixing.plan_mixture(rows)
+    placed = mixing.place_documents(rows, mixture, block_tokens=4000)
+    assert placed.select("block", "place").distinct().count() == placed.count()
+    order = [r["source"] for r in mixing.mix_sources(rows).collect()]
+    share = order.count("books") / len(order)
+    for part in (order[: len(order) // 2], order[len(order) // 2 :]):
+        assert part.count("books") / len(part) == pytest.approx(share, abs=0.05)
+
+
 def test_shards_fit_even_with_one_key(spark, docs, empty):
     rows = spark.range(4000).select(F.lit(1).alias("doc_id"), F.repeat(F.lit("x"), F.lit(100)).alias("text"))
     shards = sharding.assign_shards(rows, limit=20000).groupBy("shard").agg(F.sum(F.length("text")).alias("b")).collect()

@@ -23,7 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.llm.storage import stored
+from tillcast.llm.storage import numbered, stored
 
 BYTES_PER_TOKEN = 4
 BLOCK_TOKENS = 1 << 20
@@ -110,13 +110,15 @@ def place_documents(
     """One row per appearance: ``row`` (the document), ``epoch``, ``block`` and ``place``.
 
     ``place`` orders the documents inside their block; ``keep`` names the columns of ``row``,
-    by default all.
+    by default all.  Rows that share a key are drawn one by one.
     """
+    keep = keep or docs.columns
+    docs, number = numbered(docs, key, "documents-to-mix")
     most = mixture.sources.agg(F.max("docs")).first()[0]
     slices = 1 << max(0, math.ceil(math.log2(most / SLICE_ROWS))) if most > SLICE_ROWS else 1
     rows = docs.select(
-        F.struct(*[docs[c] for c in keep or docs.columns]).alias("row"),
-        docs[source].alias("source"), docs[key].alias("key"), tokens(docs[text]).alias("size"),
+        F.struct(*[docs[c] for c in keep]).alias("row"),
+        docs[source].alias("source"), docs[number].alias("key"), tokens(docs[text]).alias("size"),
     )
     plan = mixture.sources.select(F.col("source").alias("of"), "repeats", "weight", F.col("tokens").alias("source_tokens"))
 
@@ -149,11 +151,15 @@ def place_documents(
 
 
 def mix_sources(docs: DataFrame, **options) -> DataFrame:
-    """The documents repeated or cut to the target weights, with their columns unchanged."""
+    """The documents repeated or cut to the target weights, with their columns unchanged.
+
+    The rows come block after block, so whoever reads the result in order sees the mixture.
+    """
     mixture = plan_mixture(docs, **options)
     if mixture is None:
         return docs
-    return place_documents(docs, mixture).select("row.*")
+    placed = place_documents(docs, mixture)
+    return placed.repartitionByRange("block", "place").sortWithinPartitions("block", "place").select("row.*")
 
 
 def mixing_report(spark, tables_dir: str) -> DataFrame:
