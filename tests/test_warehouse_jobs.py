@@ -67,6 +67,16 @@ def test_line_facts_hold_every_line_and_order(spark):
     assert warehouse.appended("load_rejects").count() == rejected
 
 
+def test_counters_taken_while_writing(spark):
+    tables = data_dir("odd")
+    counted = loading.load_statistics_by_source(spark, tables)
+    tagged = loading.tagged_all_sources(spark, tables)
+    warehouse = Warehouse(spark, scratch_path(spark, "test"), base=tables)
+    stats = loading.run_load(spark, warehouse, tagged).drop("load_id")
+    assert sorted(stats.collect()) == sorted(counted.collect())
+    assert loading.run_load(spark, warehouse, tagged.limit(0), load_id="nothing").count() == 0
+
+
 def test_merging_members_twice_changes_nothing(spark):
     stored = Warehouse(spark, data_dir("odd"))
     once = Warehouse(spark, scratch_path(spark, "test"))

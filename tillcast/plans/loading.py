@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.parse import finite_or_null
@@ -23,6 +23,8 @@ from tillcast.sources.warehouse import Warehouse
 from tillcast.tables import WAREHOUSE_TABLES, read_table
 
 COMMON_TAGGED = ("src_rank", "src_pos", "source", "raw_order_id", *CANONICAL_COLUMNS, "reject_reason")
+LOAD_PROFILES = (*PROFILES, FILE_PROFILE)
+STATISTICS = "source string, extracted long, validated long, inserted long, skipped long, errors long, load_id string"
 
 
 def tagged_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -151,15 +153,15 @@ def load_rejects_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_statistics_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counters of a load of all three sources, one row per source, also for an empty one."""
     tagged = tagged_all_sources(spark, tables_dir).select("src_rank", "src_pos", "order_id", "reject_reason")
-    return _named_statistics(tagged, star.new_facts(tagged, read_table(spark, tables_dir, "fact_sales")), "left")
+    return _named_statistics(tagged, star.new_facts(tagged, read_table(spark, tables_dir, "fact_sales")))
 
 
-def _named_statistics(tagged: DataFrame, new: DataFrame, how: str, profiles=PROFILES) -> DataFrame:
-    """Counters by source name; ``how`` is "left" to list sources without rows too."""
-    names = tagged.sparkSession.createDataFrame([(p.rank, p.name) for p in profiles], "src_rank int, name string")
+def _named_statistics(tagged: DataFrame, new: DataFrame) -> DataFrame:
+    """Counters by source name, also of sources without rows."""
+    names = tagged.sparkSession.createDataFrame([(p.rank, p.name) for p in PROFILES], "src_rank int, name string")
     counts = [F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in ("extracted", "validated", "inserted", "skipped", "errors")]
     found = star.statistics_by_source(tagged, new)
-    return names.join(found, "src_rank", how).select(F.col("name").alias("source"), *counts)
+    return names.join(found, "src_rank", "left").select(F.col("name").alias("source"), *counts)
 
 
 def order_revenue_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -329,6 +331,20 @@ def _stored_batch(tagged: DataFrame) -> DataFrame:
     return tagged.sparkSession.read.schema(tagged.schema).parquet(path)
 
 
+def _counted_write(df: DataFrame, purpose: str, counters: dict[str, F.Column]) -> tuple[DataFrame, list[dict[str, int]]]:
+    """Write the rows in columns, counting them per source as they pass; the stored rows and the counts."""
+    seen, path = Observation(), scratch_path(df.sparkSession, purpose)
+    each = [
+        F.count_if((F.col("src_rank") == p.rank) & counter).alias(f"{name}_{p.rank}")
+        for p in LOAD_PROFILES
+        for name, counter in counters.items()
+    ]
+    df.observe(seen, *each).write.parquet(path)
+    found = seen.get
+    counts = [{name: found[f"{name}_{p.rank}"] for name in counters} for p in LOAD_PROFILES]
+    return df.sparkSession.read.schema(df.schema).parquet(path), counts
+
+
 def _append_members(warehouse: Warehouse, batch: DataFrame) -> None:
     """Append the products, customers, regions and dates that the dimensions lack."""
     dims = {
@@ -356,10 +372,12 @@ def _load_batch(
     """The new facts with their natural keys, and the statistics of the load."""
     load_time = load_time or dt.datetime.now(dt.timezone.utc)
     load_id = load_id or load_time.strftime("%Y%m%dT%H%M%S%f")
-    batch = _stored_batch(tagged)
+    error = F.coalesce(F.col("reject_reason") == cleaning.ERROR_MISSING_ORDER_ID, F.lit(False))
+    counters = {"extracted": F.lit(True), "validated": F.col("reject_reason").isNull() | error, "errors": error}
+    batch, read = _counted_write(tagged, "batch", counters)
     _append_members(warehouse, batch)
 
-    new = star.new_facts(batch, warehouse.read("fact_sales")).checkpoint(eager=True)
+    new, added = _counted_write(star.new_facts(batch, warehouse.read("fact_sales")), "new-facts", {"inserted": F.lit(True)})
     facts = _resolve_keys(new, warehouse).select(
         _dimension_id("source_order_id").alias("id"),
         "source_order_id",
@@ -375,7 +393,12 @@ def _load_batch(
         "source",
         F.lit(load_time).cast("timestamp").alias("created_at"),
     )
-    stats = _named_statistics(batch, new, "inner", (*PROFILES, FILE_PROFILE)).withColumn("load_id", F.lit(load_id))
+    stats = [
+        (p.name, r["extracted"], r["validated"], a["inserted"], r["validated"] - a["inserted"] - r["errors"], r["errors"], load_id)
+        for p, r, a in zip(LOAD_PROFILES, read, added)
+        if r["extracted"]
+    ]
+    stats = warehouse.spark.createDataFrame(stats, STATISTICS)
     rejects = star.rejects_by_source(batch).withColumn("load_id", F.lit(load_id))
     _append_once(warehouse, "load_rejects", rejects, load_id)
     stored = _append_once(warehouse, "load_statistics", stats, load_id)
