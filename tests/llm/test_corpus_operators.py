@@ -26,7 +26,8 @@ def test_mixed_documents_come_in_blocks(spark):
     mixture = mixing.plan_mixture(rows)
     placed = mixing.place_documents(rows, mixture, block_tokens=4000)
     assert placed.select("block", "place").distinct().count() == placed.count()
-    order = [r["source"] for r in mixing.mix_sources(rows).collect()]
+    renamed = rows.withColumnRenamed("source", "origin").withColumnRenamed("text", "body")
+    order = [r["origin"] for r in mixing.mix_sources(renamed, source="origin", text="body").collect()]
     share = order.count("books") / len(order)
     for part in (order[: len(order) // 2], order[len(order) // 2 :]):
         assert part.count("books") / len(part) == pytest.approx(share, abs=0.05)

@@ -158,7 +158,8 @@ def mix_sources(docs: DataFrame, **options) -> DataFrame:
     mixture = plan_mixture(docs, **options)
     if mixture is None:
         return docs
-    placed = place_documents(docs, mixture)
+    names = {name: options[name] for name in ("source", "text") if name in options}
+    placed = place_documents(docs, mixture, **names)
     return placed.repartitionByRange("block", "place").sortWithinPartitions("block", "place").select("row.*")
 
 
