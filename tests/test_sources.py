@@ -7,6 +7,7 @@ import tempfile
 import zipfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillcast.operators import cleaning
 from tillcast.sources.csv_files import read_order_csv
@@ -152,3 +153,21 @@ def test_leftmost_column_counts_in_objects(spark):
     write(f"{root}/b/a.csv", "Sales,order_id,order_date,revenue,quantity\n7,O-1,2016-01-05,9,1\n")
     row = read_bucket_objects(spark, f"{root}/b").first()
     assert (row["revenue"], row["discount"], row["profit"], row["unit_price"]) == (7.0, 0.0, 0.0, None)
+
+
+def test_many_tasks_read_one_file_in_order(spark):
+    root = tempfile.mkdtemp(prefix="tillcast-csv-")
+    lines = [f'A-{i},1/3/2016,1,{i},"Desk, no. {i}"' for i in range(3000)]
+    write(f"{root}/large [1].csv", "Order ID,Order Date,Quantity,Sales,Product Name\r\n" + "\r\n".join(lines) + "\r\n")
+    write(f"{root}/broken [2].csv", 'sales,order_id,order_date,quantity,product_name\n5,B-1,1/3/2016,1,"Pen\nblue"\n')
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        df = read_order_csv(spark, root)
+        tasks = df.where("order_id like 'A%'").select(F.spark_partition_id()).distinct().count()
+        rows = df.orderBy("src_file", "line_no").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert tasks > 5
+    assert [(r["order_id"], r["sales"], r["product_name"]) for r in rows[1:]] == [(f"A-{i}", str(i), f"Desk, no. {i}") for i in range(3000)]
+    assert (rows[0]["order_id"], rows[0]["sales"], rows[0]["product_name"]) == ("B-1", "5", "Pen\nblue")

@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tillcast.operators import audit, models, preparation, series, statistical, stored_models
+from tillcast.operators import audit, learners, models, preparation, series, statistical, stored_models
 from tillcast.plans import forecasting
 
 DAYS = 160
@@ -70,3 +71,27 @@ def test_order_limit_is_part_of_the_result():
 def test_one_member_without_a_name_is_no_violation(spark):
     tables = {"dim_product": spark.createDataFrame([(1, None), (2, "a"), (3, "a")], "id long, name string")}
     assert [r["violations"] for r in audit.warehouse_audit(tables).where("check = 'duplicate_key'").collect()] == [1]
+
+
+def test_running_sums_equal_refitting():
+    draw = np.random.default_rng(5)
+    X, y = draw.normal(size=(200, 24)), 1000 + 300 * draw.normal(size=200)
+    ends = [50, 100, 150]
+    for end, sums in zip(ends, learners.running_sums(X, y, ends)):
+        refitted, solved = learners.fit_ridge(X[:end], y[:end]), learners.ridge_from_sums(sums)
+        assert np.allclose(refitted.predict(X), solved.predict(X), rtol=1e-9)
+
+
+def test_folds_of_a_series_with_a_null_day(spark, daily):
+    feats = series.model_feature_names("daily_revenue")
+    inputs = models.model_input(daily.where("category = 'A'")).cache()
+    found = models.cross_validate(inputs, feats, models=[models.RIDGE]).first()
+    rows = inputs.orderBy("date").toPandas()
+    X, y = rows[feats].to_numpy(), rows["actual"].to_numpy()
+    scores = []
+    for start in (40, 80, 120):
+        model = learners.fit_ridge(X[:start], np.nan_to_num(y[:start]))
+        test = np.arange(start, start + 40)[np.isfinite(y[start : start + 40])]
+        scores.append(learners.r2_score(y[test], model.predict(X[test])))
+    assert found["folds"] == 3
+    assert math.isclose(found["cv_r2_mean"], np.mean(scores), rel_tol=1e-6) and math.isclose(found["cv_r2_std"], np.std(scores), rel_tol=1e-6)

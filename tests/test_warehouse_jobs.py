@@ -8,7 +8,8 @@ from collections import Counter
 from itertools import combinations
 
 from tests.conftest import data_dir
-from tillcast.operators import baskets, cleaning, series, star, stationarity
+from tests.frames import assert_same_rows
+from tillcast.operators import baskets, cleaning, sales, series, star, stationarity
 from tillcast.plans import loading
 from tillcast.session import scratch_path
 from tillcast.sources.profiles import CSV_PROFILE
@@ -77,6 +78,21 @@ def test_counters_taken_while_writing(spark):
     assert loading.run_load(spark, warehouse, tagged.limit(0), load_id="nothing").count() == 0
 
 
+def test_report_grows_by_new_facts_alone(spark, monkeypatch):
+    tables = data_dir("odd")
+    warehouse = Warehouse(spark, scratch_path(spark, "test"), base=tables)
+    summed, year_totals = [], sales.year_totals
+    monkeypatch.setattr(sales, "year_totals", lambda view: summed.append(view.count()) or year_totals(view))
+    loading.load_and_report(warehouse, loading.tagged_order_lines(spark, tables))
+    report = loading.load_and_report(warehouse, loading.tagged_all_sources(spark, tables)).drop("version")
+    again = loading.load_and_report(warehouse, loading.tagged_all_sources(spark, tables)).drop("version")
+    view = sales.sales_view(*(warehouse.read(name) for name in ("fact_sales", "dim_date", "dim_region", "dim_product")))
+    assert summed[0] + summed[1] == view.count() and summed[1] > 0 and summed[2] == 0
+    whole = sales.latest_year(year_totals(view)).toPandas()
+    assert_same_rows(report.toPandas(), whole)
+    assert_same_rows(again.toPandas(), whole)
+
+
 def test_merging_members_twice_changes_nothing(spark):
     stored = Warehouse(spark, data_dir("odd"))
     once = Warehouse(spark, scratch_path(spark, "test"))

@@ -195,12 +195,23 @@ def customer_retention(fact_sales: DataFrame, dim_customer: DataFrame, dim_date:
     return cells.select("cohort", "months_later", "customers", "revenue", (F.col("customers") / size).alias("share"))
 
 
-def latest_year_totals(view: DataFrame) -> DataFrame:
-    """Revenue, profit, quantity and distinct orders per region and category in the latest year with sales."""
-    totals = view.groupBy("year", "region", "category").agg(
+def year_totals(view: DataFrame) -> DataFrame:
+    """Revenue, profit, quantity and distinct orders per year, region and category."""
+    return view.groupBy("year", "region", "category").agg(
         F.sum("revenue").alias("revenue"), F.sum("profit").alias("profit"),
         F.sum("quantity").cast("long").alias("quantity"), F.count_distinct("order_id").alias("orders"),
     )
+
+
+def merged_totals(parts: DataFrame) -> DataFrame:
+    """One ``year_totals`` row per year, region and category from those of parts that share no order."""
+    return parts.groupBy("year", "region", "category").agg(
+        *[F.sum(c).alias(c) for c in ("revenue", "profit", "quantity", "orders")]
+    )
+
+
+def latest_year(totals: DataFrame) -> DataFrame:
+    """The ``year_totals`` rows of the latest year with sales."""
     latest = totals.agg(F.max("year").alias("latest"))
     return totals.join(F.broadcast(latest), F.col("year") == F.col("latest")).drop("latest")
 

@@ -221,18 +221,38 @@ def warehouse_bootstrap(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def nightly_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load all three sources, then report the latest year's sales per region and category.
+    """Load all three sources, then report the latest year's sales per region and category."""
+    warehouse = Warehouse(spark, scratch_path(spark, "load"), base=tables_dir)
+    return load_and_report(warehouse, tagged_all_sources(spark, tables_dir)).drop("version")
+
 
-    The report is also appended to ``nightly_sales`` in the load's folder, with its data version.
+def load_and_report(warehouse: Warehouse, tagged: DataFrame) -> DataFrame:
+    """Load a batch and return the latest year's sales, also kept in ``nightly_sales`` by data version.
+
+    ``sales_totals`` holds the totals of every year for each data version.  If it knows the version
+    before the load, only the new facts are summed and added; else, as on the first night or after
+    a run that broke off, all facts are.  Loads never add to a stored order, so distinct orders add up.
     """
-    warehouse = Warehouse(spark, scratch_path(spark, "load"), base=tables_dir)
-    run_load(spark, warehouse, tagged_all_sources(spark, tables_dir))
+    load_time = dt.datetime.now(dt.timezone.utc)
+    before = _version(warehouse)
+    run_load(warehouse.spark, warehouse, tagged, load_time)
+    after = _version(warehouse)
     facts = warehouse.read("fact_sales")
-    view = sales.sales_view(facts, *(warehouse.read(name) for name in ("dim_date", "dim_region", "dim_product")))
-    report = sales.latest_year_totals(view)
-    version = audit.data_version(facts).first()["version"]
-    warehouse.append("nightly_sales", report.withColumn("version", F.lit(version)))
-    return warehouse.appended("nightly_sales").drop("version")
+    known = None
+    if warehouse.exists("sales_totals"):
+        known = warehouse.appended("sales_totals").where(F.col("version") == before).drop("version")
+    merge = known is not None and not known.isEmpty()
+    if merge:
+        facts = facts.where(F.col("created_at") == F.lit(load_time))
+    totals = sales.year_totals(sales.sales_view(facts, *(warehouse.read(name) for name in ("dim_date", "dim_region", "dim_product"))))
+    if merge:
+        totals = sales.merged_totals(known.unionByName(totals))
+    totals = _append_once(warehouse, "sales_totals", totals.withColumn("version", F.lit(after)), after, "version")
+    return _append_once(warehouse, "nightly_sales", sales.latest_year(totals), after, "version")
+
+
+def _version(warehouse: Warehouse) -> str:
+    return audit.data_version(warehouse.read("fact_sales")).first()["version"]
 
 
 def basket_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -406,11 +426,11 @@ def _load_batch(
     return new, stored
 
 
-def _append_once(warehouse: Warehouse, name: str, rows: DataFrame, load_id: str) -> DataFrame:
+def _append_once(warehouse: Warehouse, name: str, rows: DataFrame, load_id: str, column: str = "load_id") -> DataFrame:
     """Append a load's side rows unless an earlier try stored them; the rows as stored."""
 
     def stored() -> DataFrame:
-        return warehouse.spark.read.schema(rows.schema).parquet(warehouse.path(name)).where(F.col("load_id") == load_id)
+        return warehouse.spark.read.schema(rows.schema).parquet(warehouse.path(name)).where(F.col(column) == load_id)
 
     if not warehouse.exists(name) or stored().isEmpty():
         warehouse.append(name, rows)

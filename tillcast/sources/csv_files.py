@@ -1,10 +1,10 @@
 """Headered CSV order exports: every cell read as text, with its file and position.
 
-Files are parsed whole (``multiLine``), which keeps quoted line breaks inside a cell and
-keeps each file's rows contiguous and in order within one task.  ``line_no`` is then a
-per-file increasing position (``monotonically_increasing_id``), enough for every "first
-line wins" decision without a window over the file.  An unquoted empty cell is null; a
-quoted empty cell stays an empty string.
+A first pass over the text notes each file's header and whether a quoted cell holds a line
+break.  Files without one are read line by line, a large file by many tasks.  The others are
+parsed whole, each in one task, and so are files that arrive in a stream.  ``line_no`` grows
+along a file either way, enough for every "first line wins" decision.  An unquoted empty cell
+is null; a quoted empty cell stays an empty string.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillcast.session import scratch_path
+
 # Header of the order exports, in file order.
 EXPORT_HEADER = (
     "order_id",
@@ -36,14 +38,14 @@ EXPORT_HEADER = (
 )
 
 _NEVER_NULL_TOKEN = "\u0000"
+FILE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
 CSV_OPTIONS = {
     "header": "false",
     "multiLine": "true",
     "escape": '"',
     "encoding": "UTF-8",
     "nullValue": _NEVER_NULL_TOKEN,
-    "recursiveFileLookup": "true",
-    "pathGlobFilter": "*.csv",
+    **FILE_OPTIONS,
 }
 
 
@@ -77,7 +79,7 @@ def split_line(line: F.Column) -> F.Column:
     return F.transform(cells, value)
 
 
-def _cells(reader, path: str) -> DataFrame:
+def _cells(reader, path: str | list[str]) -> DataFrame:
     """(src_file, cells): every line, header included, as an array of text."""
     usual = [f"c{i}" for i in range(USUAL_COLUMNS)]
     schema = T.StructType([T.StructField(c, T.StringType()) for c in [*usual, _RAW]])
@@ -96,7 +98,12 @@ def name_columns(lines: DataFrame, columns: Sequence[str] = EXPORT_HEADER, requi
     """
     placed = lines.select("src_file", F.monotonically_increasing_id().alias("line_no"), "cells")
     in_file = Window.partitionBy("src_file").orderBy("line_no")
-    placed = placed.withColumn("header", F.first("cells").over(in_file)).withColumn("n", F.row_number().over(in_file))
+    placed = placed.withColumn("header", F.first("cells").over(in_file))
+    return _by_header(placed.withColumn("is_header", F.row_number().over(in_file) == 1), columns, required)
+
+
+def _by_header(placed: DataFrame, columns: Sequence[str], required: Sequence[str]) -> DataFrame:
+    """(src_file, line_no, columns) of rows that carry their ``cells`` and their file's ``header``."""
 
     def place(column: str) -> F.Column:
         hits = F.transform("header", lambda h: F.coalesce(F.trim(h).isin(header_names(column)), F.lit(False)))
@@ -108,14 +115,58 @@ def name_columns(lines: DataFrame, columns: Sequence[str] = EXPORT_HEADER, requi
     cells = [
         F.when(place(c) == 0, F.lit(ABSENT.get(c)).cast("string")).otherwise(F.get("cells", place(c) - 1)).alias(c) for c in columns
     ]
-    return placed.where(complete).where("n > 1").select("src_file", "line_no", *cells)
+    return placed.where(complete).where("not is_header").select("src_file", "line_no", *cells)
+
+
+def _line_no() -> F.Column:
+    """A number that grows along a file, also where several tasks read it.
+
+    The upper bits say where the task's block begins, in KiB, the lower 33 count the task's rows.
+    """
+    block = F.shiftright(F.col("_metadata.file_block_start"), 10)
+    return block * F.lit(1 << 33) + F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+
+
+def _text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """(src_file, line_no, line) of every line that is not blank."""
+    text = spark.read.options(**FILE_OPTIONS).text(path)
+    lines = text.select(decoded_file_path().alias("src_file"), _line_no().alias("line_no"), F.col("value").alias("line"))
+    return lines.where(F.trim("line") != "")
+
+
+def _file_layouts(lines: DataFrame) -> DataFrame:
+    """(src_file, header_line, whole) per file: ``whole`` if a quoted cell holds a line break.
+
+    Such a cell leaves a line with an odd number of quotes.  The table is stored, so that the
+    planner knows its size when it joins it to the lines.
+    """
+    quotes = F.length("line") - F.length(F.replace(F.col("line"), F.lit('"'), F.lit("")))
+    found = lines.groupBy("src_file").agg(F.min_by("line", "line_no").alias("header_line"), F.bool_or(quotes % 2 == 1).alias("whole"))
+    path = scratch_path(lines.sparkSession, "csv-layouts")
+    found.write.parquet(path)
+    return lines.sparkSession.read.schema(found.schema).parquet(path)
 
 
 def read_order_csv(
     spark: SparkSession, path: str, columns: Sequence[str] = EXPORT_HEADER, required: Sequence[str] = REQUIRED
 ) -> DataFrame:
-    """Batch read of a folder (or glob) of export files as text plus (src_file, line_no)."""
-    return name_columns(_cells(spark.read, path), columns, required)
+    """Batch read of a folder (or glob) of export files as text plus (src_file, line_no).
+
+    Columns are found as in ``name_columns``.  Where no cell holds a line break, lines that
+    repeat their file's header are no rows.
+    """
+    lines = _text_lines(spark, path)
+    layouts = _file_layouts(lines)
+    known = lines.join(layouts.where("not whole"), "src_file")
+    placed = known.select(
+        "src_file", "line_no", split_line(F.col("line")).alias("cells"), split_line(F.col("header_line")).alias("header"),
+        (F.col("line") == F.col("header_line")).alias("is_header"),
+    )
+    rows = _by_header(placed, columns, required)
+    # The names of files, which the driver lists anyway; signs that have a meaning in globs are escaped.
+    escaped = F.regexp_replace("src_file", r"([\\\[\]{}*?])", r"\\$1")
+    whole = [r["path"] for r in layouts.where("whole").select(escaped.alias("path")).collect()]
+    return rows.unionByName(name_columns(_cells(spark.read, whole), columns, required)) if whole else rows
 
 
 def stream_order_csv(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
