@@ -98,22 +98,32 @@ def name_columns(lines: DataFrame, columns: Sequence[str] = EXPORT_HEADER, requi
     """
     placed = lines.select("src_file", F.monotonically_increasing_id().alias("line_no"), "cells")
     in_file = Window.partitionBy("src_file").orderBy("line_no")
-    placed = placed.withColumn("header", F.first("cells").over(in_file))
-    return _by_header(placed.withColumn("is_header", F.row_number().over(in_file) == 1), columns, required)
+    placed = placed.withColumn("is_header", F.row_number().over(in_file) == 1)
+    placed = placed.withColumn("places", F.when(F.col("is_header"), header_places(F.col("cells"), columns, required)))
+    return _by_header(placed.withColumn("places", F.first("places").over(in_file)), columns, required)
 
 
-def _by_header(placed: DataFrame, columns: Sequence[str], required: Sequence[str]) -> DataFrame:
-    """(src_file, line_no, columns) of rows that carry their ``cells`` and their file's ``header``."""
+def header_places(header: F.Column, columns: Sequence[str], required: Sequence[str]) -> F.Column:
+    """Where the header has each of the ``columns``, then each of the ``required`` ones; 0 if it lacks one.
+
+    Costly, so it is worked out once per file and not for every line.
+    """
 
     def place(column: str) -> F.Column:
-        hits = F.transform("header", lambda h: F.coalesce(F.trim(h).isin(header_names(column)), F.lit(False)))
+        hits = F.transform(header, lambda h: F.coalesce(F.trim(h).isin(header_names(column)), F.lit(False)))
         return F.array_position(hits, F.lit(True)).cast("int")
 
-    lacking = F.array_compact(F.array(*[F.when(place(c) == 0, F.lit(c)) for c in required]))
+    return F.array(*[place(c) for c in [*columns, *required]])
+
+
+def _by_header(placed: DataFrame, columns: Sequence[str], required: Sequence[str]) -> DataFrame:
+    """(src_file, line_no, columns) of rows that carry their ``cells`` and the ``places`` of their file's header."""
+    at = {c: F.get("places", F.lit(i)) for i, c in enumerate([*columns, *required])}
+    lacking = F.array_compact(F.array(*[F.when(at[c] == 0, F.lit(c)) for c in required]))
     message = F.concat(F.col("src_file"), F.lit(" is missing required column(s): "), F.array_join(lacking, ", "))
     complete = F.when(F.size(lacking) > 0, F.raise_error(message).cast("boolean")).otherwise(F.lit(True))
     cells = [
-        F.when(place(c) == 0, F.lit(ABSENT.get(c)).cast("string")).otherwise(F.get("cells", place(c) - 1)).alias(c) for c in columns
+        F.when(at[c] == 0, F.lit(ABSENT.get(c)).cast("string")).otherwise(F.get("cells", at[c] - 1)).alias(c) for c in columns
     ]
     return placed.where(complete).where("not is_header").select("src_file", "line_no", *cells)
 
@@ -134,14 +144,15 @@ def _text_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.where(F.trim("line") != "")
 
 
-def _file_layouts(lines: DataFrame) -> DataFrame:
-    """(src_file, header_line, whole) per file: ``whole`` if a quoted cell holds a line break.
+def _file_layouts(lines: DataFrame, columns: Sequence[str], required: Sequence[str]) -> DataFrame:
+    """(src_file, header_line, whole, places) per file: ``whole`` if a quoted cell holds a line break.
 
     Such a cell leaves a line with an odd number of quotes.  The table is stored, so that the
     planner knows its size when it joins it to the lines.
     """
     quotes = F.length("line") - F.length(F.replace(F.col("line"), F.lit('"'), F.lit("")))
     found = lines.groupBy("src_file").agg(F.min_by("line", "line_no").alias("header_line"), F.bool_or(quotes % 2 == 1).alias("whole"))
+    found = found.withColumn("places", header_places(split_line(F.col("header_line")), columns, required))
     path = scratch_path(lines.sparkSession, "csv-layouts")
     found.write.parquet(path)
     return lines.sparkSession.read.schema(found.schema).parquet(path)
@@ -156,10 +167,10 @@ def read_order_csv(
     repeat their file's header are no rows.
     """
     lines = _text_lines(spark, path)
-    layouts = _file_layouts(lines)
+    layouts = _file_layouts(lines, columns, required)
     known = lines.join(layouts.where("not whole"), "src_file")
     placed = known.select(
-        "src_file", "line_no", split_line(F.col("line")).alias("cells"), split_line(F.col("header_line")).alias("header"),
+        "src_file", "line_no", split_line(F.col("line")).alias("cells"), "places",
         (F.col("line") == F.col("header_line")).alias("is_header"),
     )
     rows = _by_header(placed, columns, required)
