@@ -152,3 +152,16 @@ def test_sets_far_from_every_pivot(docs, monkeypatch):
     expected = found()
     monkeypatch.setattr(jaccard_join, "DIRECT", 3)
     assert found() == expected
+
+
+def test_a_passage_in_all_texts_is_no_region_of_its_own(spark):
+    """Families of four sets share three parts; one more part is in every set.  Linked sets share two."""
+    need = 2
+    rows = [(part, i, need * jaccard_join.REGIONS + 9) for i in range(1, 201) for part in (7, *(1000 * (i // 4 + 1) + k for k in range(3)))]
+    _, regions = jaccard_join._candidates(spark.createDataFrame(rows, "part long, id long, tag long"), 80)
+    found = {}
+    for r in regions.collect():
+        found.setdefault(r["region"], set()).add(r["id"])
+    assert 7 not in found
+    for i in range(4, 200):
+        assert any({i, i // 4 * 4} <= ids for ids in found.values())

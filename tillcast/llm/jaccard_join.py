@@ -34,7 +34,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.llm.company import with_company
@@ -116,6 +116,19 @@ def _need(tag: str) -> Column:
     return F.floor(F.col(tag) / REGIONS)
 
 
+def _least_crowded(rows: DataFrame) -> DataFrame:
+    """(region, id): each set's crowded parts (part, id, tag, busy), without the most crowded that it can spare.
+
+    Linked sets share at least ``_need`` of them.  With all sets' parts in one order, a set may
+    leave out one less than that from the end and still meets each partner at another part.
+    """
+    rows = stored(rows.select("part", "id", "tag", "busy"), "crowded-parts")
+    held = rows.groupBy("part").agg(F.count("*").alias("held"))
+    place = F.row_number().over(Window.partitionBy("id", "tag").orderBy("held", "part"))
+    ordered = rows.join(held, "part").withColumn("place", place)
+    return ordered.where(F.col("place") <= F.col("busy") - _need("tag") + 1).select(F.col("part").alias("region"), "id")
+
+
 def _candidates(parts: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     """Pairs (a, b) from regions of two sets, and (region, id, rank) rows of the larger regions.
 
@@ -129,8 +142,7 @@ def _candidates(parts: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     stuck = busy.where(F.col("busy") >= _need("tag"))
     count = F.element_at(F.array(*map(F.lit, _size_regions(percent)[1].tolist())), (F.col("tag") % REGIONS + 1).cast("int"))
     rank = stuck.groupBy("id").agg(F.min(count - F.col("busy")).alias("rank"))
-    regions = shared.where("crowded").join(stuck.select("id", "tag"), ["id", "tag"], "left_semi")
-    regions = regions.select(F.col("part").alias("region"), "id").join(rank, "id")
+    regions = _least_crowded(shared.where("crowded").join(stuck, ["id", "tag"])).join(rank, "id")
 
     ends = F.struct("id", "tag")
     pairs = shared.where("not crowded").groupBy("part").agg(F.min(ends).alias("a"), F.max(ends).alias("b"))
