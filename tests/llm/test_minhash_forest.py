@@ -49,6 +49,24 @@ def test_chains_of_copies(spark):
     assert {r["component_id"] for r in found} == {1, None} and sum(r["kept"] for r in found) == 2
 
 
+def test_texts_around_a_passage_are_not_all_compared(spark, monkeypatch):
+    """Pairs of copies, each with a passage that all texts share, though too short to link them."""
+    passage = " ".join(f"p{i}" for i in range(100))
+    rows = [(i, " ".join([passage, *(f"w{i % 75}_{k}" for k in range(11 + i // 75))])) for i in range(150)]
+    compared, sketched = [], minhash_forest._sketched
+
+    def counted(pairs, *rest):
+        compared.append(pairs.distinct().count())
+        return sketched(pairs, *rest)
+
+    monkeypatch.setattr(minhash_forest, "_sketched", counted)
+    monkeypatch.setattr(minhash_forest, "PIVOT_ROUNDS", 1)
+    monkeypatch.setattr(minhash_forest, "CROWD", 4)
+    found = minhash_forest.group_copies(spark.createDataFrame(rows, "doc_id long, text string"), words=3, percent=85).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {i: i % 75 for i in range(150)}
+    assert compared[-1] < 5 * len(rows)
+
+
 def test_similarity_is_the_share_of_equal_minhashes():
     draw = np.random.default_rng(4)
     pool = draw.integers(0, 1 << 63, 3000).astype(np.uint64)

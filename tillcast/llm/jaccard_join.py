@@ -47,6 +47,7 @@ from tillcast.llm.shingles import (
     may_link,
     name_sets,
     parity_sketch,
+    rarest_shingles,
     with_shingles,
 )
 from tillcast.llm.storage import numbered, store, stored
@@ -170,20 +171,6 @@ def _sketched(sets: DataFrame) -> DataFrame:
     return sets.mapInArrow(run, "id long, shingles array<long>, sketch array<long>")
 
 
-def _rarest(sets: DataFrame, percent: int) -> DataFrame:
-    """(rare_id, rare): of each set's rarest shingles, one more than a partner might lack, those not unique.
-
-    Linked sets share at least one of them.
-    """
-    each = sets.select("id", F.size("shingles").alias("n"), F.explode("shingles").alias("e"))
-    held = each.groupBy("e").agg(F.count("*").alias("held")).where("held > 1")
-    ordered = each.join(held, "e", "left").groupBy("id", "n").agg(
-        F.sort_array(F.collect_list(F.struct(F.coalesce("held", F.lit(1)).alias("held"), "e"))).alias("all")
-    )
-    first = F.slice("all", F.lit(1), (F.floor(F.col("n") * (100 - percent) / percent) + 1).cast("int"))
-    return ordered.select(F.col("id").alias("rare_id"), F.filter(first, lambda x: x["held"] > 1)["e"].alias("rare_b"))
-
-
 def _with_group(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
     """``rows`` with ``group``, the component of ``key``; a set without links is its own."""
     known = groups.select(F.col("id").alias("grouped"), "component")
@@ -197,7 +184,8 @@ def _next_regions(members: DataFrame, sets: DataFrame, percent: int) -> DataFram
     the pivot these are the rarest; far from it, the rarest shingles of the whole set serve.  Sets that may have partners on both sides of the border take part in both.
     """
     ids = members.select("a").union(members.select("b")).distinct()
-    rarest = stored(_rarest(sets.join(ids, sets["id"] == ids["a"], "left_semi"), percent), "rarest")
+    rarest = rarest_shingles(sets.join(ids, sets["id"] == ids["a"], "left_semi"), percent)
+    rarest = stored(rarest.select(F.col("id").alias("rare_id"), F.col("rare.e").alias("rare_b")), "rarest")
     apart = F.concat(F.array_except("of_a", "of_b"), F.array_except("of_b", "of_a"))
     found = with_shingles(members, sets).join(rarest, F.col("b") == F.col("rare_id")).select("rare_b", "a", "b", "rank", "linked", F.size("of_a").alias("n_a"), F.size("of_b").alias("n_b"), apart.alias("apart"))
     n = F.size("apart")

@@ -8,9 +8,12 @@
   ``CROWD`` sets share it, the region is cut at longer prefixes, up to the whole label.  So
   sparse regions lose no pair, and crowded ones hold only sets that are much alike.
 * Links.  For a few rounds every set is compared with the most similar of its regions' pivots.
-  That joins families of copies without comparing all their pairs.  After that, sets that lie in
-  a region with another component than theirs are all compared with it.  Sketches of the set and
-  of its MinHashes rule out pairs that are far apart; the others are confirmed on whole sets.
+  That joins families of copies without comparing all their pairs.  After that, where at most
+  ``CROWD`` sets of a region are outside its largest component, those are compared with all others.
+  Where more are, the region's sets meet again at their rarest shingles, of which linked sets
+  share one.  So sets around a common passage, or just too far from a large family, are not all
+  compared with each other.  Sketches of the set and of its MinHashes rule out pairs that are far
+  apart; the others are confirmed on whole sets.
 
 With 32 trees a pair at the limit of 85 percent is missed once in 10**9 cases in sparse regions,
 and once in 25,000 in crowded ones.  No bucket, partner or candidate is capped.
@@ -31,13 +34,15 @@ from pyspark.sql import functions as F
 
 from tillcast.llm.company import with_company
 from tillcast.llm.components import connected_components
-from tillcast.llm.shingles import compare, each_set, label_documents, load_sets, may_link, name_sets, parity_sketch
+from tillcast.llm.shingles import compare, each_set, label_documents, load_sets, may_link, name_sets, parity_sketch, rarest_shingles
 from tillcast.llm.storage import store, stored
 from tillcast.llm.words import mix
 from tillcast.session import ship_with_functions
 
 TREES, DEPTH, SHALLOW = 32, 8, 4
 CROWD = 32
+# Sizes whose logarithms differ by less than this are in one range.
+SIZE_BAND = 0.02
 PIVOT_ROUNDS = 2
 BITS = TREES * DEPTH
 
@@ -126,15 +131,44 @@ def _sketched(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
 
 
 def _divided(regions: DataFrame, groups: DataFrame | None) -> DataFrame:
-    """(region, id, rank, group, main) of the regions that hold several components, ``main`` being the largest."""
+    """(region, id, rank, group, main, apart) of the regions that hold several components.
+
+    ``main`` is the largest, and ``apart`` counts the sets outside it.
+    """
     if groups is None:
         rows = regions.withColumn("group", F.col("id"))
     else:
         of = groups.select(F.col("id").alias("of"), "component")
-        rows = regions.join(of, F.col("id") == F.col("of"), "left").select("region", "id", "rank", F.coalesce("component", "id").alias("group"))
+        rows = regions.join(of, F.col("id") == F.col("of"), "left").select(*regions.columns, F.coalesce("component", "id").alias("group"))
     held = rows.groupBy("region", "group").agg(F.count("*").alias("sets"))
-    main = held.groupBy("region").agg(F.max_by("group", F.struct("sets", "group")).alias("main"), F.count("*").alias("groups"))
-    return rows.join(main.where("groups > 1").select("region", "main"), "region")
+    main = held.groupBy("region").agg(F.max_by("group", F.struct("sets", "group")).alias("main"), (F.sum("sets") - F.max("sets")).alias("apart"))
+    return rows.join(main.where("apart > 0"), "region")
+
+
+def _met(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """Pairs (a, b) of the sets in ``rows`` with those of ``others`` that are outside their region's largest component."""
+    outside = others.where("group <> main").select("region", F.col("id").alias("other"), F.col("group").alias("other_group"))
+    met = rows.join(outside, "region").where(F.col("group") != F.col("other_group"))
+    return met.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
+
+
+def _by_rare_shingles(rows: DataFrame, docs: DataFrame, named: DataFrame, words: int, percent: int) -> DataFrame:
+    """(region, id, rank, smaller): the sets in ``rows`` in new regions, of a rare shingle and a narrow range of sizes.
+
+    Linked sets have their rarest common shingle early among their own, the earlier the larger the
+    other set is.  So they meet in the region of that shingle and of the smaller one's size, which
+    is marked ``smaller`` there.
+    """
+    sets = store(load_sets(docs, named, rows.select("id").distinct(), words), "crowded-sets")
+    rare = rarest_shingles(sets.frame, percent).select("id", "n", F.explode("rare").alias("r"))
+    band = lambda size: F.floor(F.log(size) / SIZE_BAND)
+    most = F.floor(((F.col("n") - F.col("r.at")) * (100 + percent) - F.col("n") * percent) / percent)
+    rare = rare.select("id", "n", "r.e", most.alias("most"), F.ceil(F.col("n") * percent / 100).alias("least")).where("most >= least")
+    found = rare.select("id", "n", "e", "most", F.explode(F.sequence(band(F.col("least")), band(F.least("n", "most")))).alias("band"))
+    smaller = (F.col("band") == band(F.col("n"))) & (F.col("n") <= F.col("most"))
+    regions = stored(found.select(F.xxhash64("e", "band").alias("region"), "id", F.lit(0).alias("rank"), smaller.alias("smaller")), "rare-shingles")
+    sets.drop()
+    return regions
 
 
 def _linked(pairs: DataFrame, docs: DataFrame, named: DataFrame, words: int, percent: int) -> DataFrame:
@@ -170,9 +204,11 @@ def find_components(docs: DataFrame, named: DataFrame, words: int, percent: int)
         groups = stored(connected_components(links), "components")
 
     rows = stored(_divided(regions, groups), "divided-regions")
-    outside = rows.where("group <> main").select("region", F.col("id").alias("other"), F.col("group").alias("other_group"))
-    met = rows.join(outside, "region").where(F.col("group") != F.col("other_group"))
-    met = met.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
+    sparse, crowded = rows.where(F.col("apart") <= CROWD), rows.where(F.col("apart") > CROWD)
+    met = _met(sparse, sparse)
+    if not crowded.isEmpty():
+        rare = stored(_divided(_by_rare_shingles(crowded, docs, named, words, percent), groups), "divided-regions")
+        met = met.union(_met(rare, rare.where("smaller"))).union(_met(rare.where("smaller"), rare.where("not smaller")))
     return connected_components(links.union(_linked(_sketched(met, sketches, percent), docs, named, words, percent)))
 
 
