@@ -67,6 +67,27 @@ def test_texts_around_a_passage_are_not_all_compared(spark, monkeypatch):
     assert compared[-1] < 5 * len(rows)
 
 
+def test_texts_just_too_far_from_a_family_are_not_all_compared(spark, monkeypatch):
+    """Copies of a lost text with one word changed, and others with one too many to be linked."""
+    draw = random.Random(5)
+    rows = []
+    for i in range(160):
+        words = [f"w{k}" for k in range(150)]
+        for n, at in enumerate(draw.sample(range(1, 50), 1 if i < 110 else 5)):
+            words[3 * at] = f"x{i}_{n}"
+        rows.append((i, " ".join(words)))
+    compared, sketched = [], minhash_forest._sketched
+
+    def counted(pairs, *rest):
+        compared.append(pairs.distinct().count())
+        return sketched(pairs, *rest)
+
+    monkeypatch.setattr(minhash_forest, "_sketched", counted)
+    found = minhash_forest.group_copies(spark.createDataFrame(rows, "doc_id long, text string"), words=3, percent=85).collect()
+    assert {r[0]: tuple(r)[1:] for r in found} == families(rows, 3, 85)
+    assert compared[-1] < 5 * len(rows)
+
+
 def test_similarity_is_the_share_of_equal_minhashes():
     draw = np.random.default_rng(4)
     pool = draw.integers(0, 1 << 63, 3000).astype(np.uint64)

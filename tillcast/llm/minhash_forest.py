@@ -8,12 +8,12 @@
   ``CROWD`` sets share it, the region is cut at longer prefixes, up to the whole label.  So
   sparse regions lose no pair, and crowded ones hold only sets that are much alike.
 * Links.  For a few rounds every set is compared with the most similar of its regions' pivots.
-  That joins families of copies without comparing all their pairs.  After that, where at most
-  ``CROWD`` sets of a region are outside its largest component, those are compared with all others.
-  Where more are, the region's sets meet again at their rarest shingles, of which linked sets
-  share one.  So sets around a common passage, or just too far from a large family, are not all
-  compared with each other.  Sketches of the set and of its MinHashes rule out pairs that are far
-  apart; the others are confirmed on whole sets.
+  That joins families of copies without comparing all their pairs.  After that, regions with the
+  same largest component are a family.  In families of at most ``CROWD`` sets, those outside that
+  component are compared with all others of their region.  In larger ones, sets meet only where
+  they differ from the family's usual set in the same shingles.  So sets around a common passage,
+  or just too far from a large family, are not all compared with each other.  Sketches of the set
+  and of its MinHashes rule out pairs that are far apart; the others are confirmed on whole sets.
 
 With 32 trees a pair at the limit of 85 percent is missed once in 10**9 cases in sparse regions,
 and once in 25,000 in crowded ones.  No bucket, partner or candidate is capped.
@@ -34,15 +34,15 @@ from pyspark.sql import functions as F
 
 from tillcast.llm.company import with_company
 from tillcast.llm.components import connected_components
-from tillcast.llm.shingles import compare, each_set, label_documents, load_sets, may_link, name_sets, parity_sketch, rarest_shingles
+from tillcast.llm.shingles import compare, each_set, label_documents, load_sets, may_link, name_sets, parity_sketch
 from tillcast.llm.storage import store, stored
 from tillcast.llm.words import mix
 from tillcast.session import ship_with_functions
 
 TREES, DEPTH, SHALLOW = 32, 8, 4
 CROWD = 32
-# Sizes whose logarithms differ by less than this are in one range.
-SIZE_BAND = 0.02
+# Distances from a family's usual set are in one range if they differ by less than this share of its size.
+DISTANCE_BAND = 0.01
 PIVOT_ROUNDS = 2
 BITS = TREES * DEPTH
 
@@ -131,18 +131,15 @@ def _sketched(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
 
 
 def _divided(regions: DataFrame, groups: DataFrame | None) -> DataFrame:
-    """(region, id, rank, group, main, apart) of the regions that hold several components.
-
-    ``main`` is the largest, and ``apart`` counts the sets outside it.
-    """
+    """The rows of the regions that hold several components, with each set's ``group`` and ``main``, the largest."""
     if groups is None:
         rows = regions.withColumn("group", F.col("id"))
     else:
         of = groups.select(F.col("id").alias("of"), "component")
         rows = regions.join(of, F.col("id") == F.col("of"), "left").select(*regions.columns, F.coalesce("component", "id").alias("group"))
     held = rows.groupBy("region", "group").agg(F.count("*").alias("sets"))
-    main = held.groupBy("region").agg(F.max_by("group", F.struct("sets", "group")).alias("main"), (F.sum("sets") - F.max("sets")).alias("apart"))
-    return rows.join(main.where("apart > 0"), "region")
+    main = held.groupBy("region").agg(F.max_by("group", F.struct("sets", "group")).alias("main"), F.count("*").alias("groups"))
+    return rows.join(main.where("groups > 1").drop("groups"), "region")
 
 
 def _met(rows: DataFrame, others: DataFrame) -> DataFrame:
@@ -152,23 +149,44 @@ def _met(rows: DataFrame, others: DataFrame) -> DataFrame:
     return met.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
 
 
-def _by_rare_shingles(rows: DataFrame, docs: DataFrame, named: DataFrame, words: int, percent: int) -> DataFrame:
-    """(region, id, rank, smaller): the sets in ``rows`` in new regions, of a rare shingle and a narrow range of sizes.
+def _by_differences(rows: DataFrame, docs: DataFrame, named: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Sure links (a, b), and the regions (region, id, rank, own, reaches) in which all other linked sets meet.
 
-    Linked sets have their rarest common shingle early among their own, the earlier the larger the
-    other set is.  So they meet in the region of that shingle and of the smaller one's size, which
-    is marked ``smaller`` there.
+    A family's usual shingles are those of more than half of its sets.  ``far`` is how much a set differs from them, beyond its
+    share of what a linked pair may differ in.  If that of two sets adds up to no more than 0, both
+    are linked to the family's nearest set.  If not, linked sets have differences in common, the
+    more the farther they are.  At the rarest one in common, the differences from there on must be
+    enough, which bounds how far a partner can be.  So sets meet in the region of a difference and
+    of the farther one's distance: ``own`` marks a set at its own distance, ``reaches`` one that
+    can have a partner at least as far as itself.
     """
     sets = store(load_sets(docs, named, rows.select("id").distinct(), words), "crowded-sets")
-    rare = rarest_shingles(sets.frame, percent).select("id", "n", F.explode("rare").alias("r"))
-    band = lambda size: F.floor(F.log(size) / SIZE_BAND)
-    most = F.floor(((F.col("n") - F.col("r.at")) * (100 + percent) - F.col("n") * percent) / percent)
-    rare = rare.select("id", "n", "r.e", most.alias("most"), F.ceil(F.col("n") * percent / 100).alias("least")).where("most >= least")
-    found = rare.select("id", "n", "e", "most", F.explode(F.sequence(band(F.col("least")), band(F.least("n", "most")))).alias("band"))
-    smaller = (F.col("band") == band(F.col("n"))) & (F.col("n") <= F.col("most"))
-    regions = stored(found.select(F.xxhash64("e", "band").alias("region"), "id", F.lit(0).alias("rank"), smaller.alias("smaller")), "rare-shingles")
+    members = rows.select(F.col("main").alias("family"), "id").distinct().join(sets.frame, "id")
+    held = members.select("family", F.explode("shingles").alias("e")).groupBy("family", "e").agg(F.count("*").alias("held"))
+    half = members.groupBy("family").agg((F.count("*") / 2).alias("half"))
+    usual = held.join(half, "family").where("held > half").groupBy("family").agg(F.collect_list("e").alias("usual"))
+    expected = F.coalesce("usual", F.array().cast("array<bigint>"))
+    differences = F.concat(F.array_except("shingles", expected), F.array_except(expected, "shingles"))
+    unlike = members.join(usual, "family", "left").select("family", "id", F.size("shingles").alias("n"), differences.alias("unlike"))
+    far = F.size("unlike") * (100 + percent) - F.col("n") * (100 - percent)
+    unlike = stored(unlike.withColumn("far", far), "differences")
     sets.drop()
-    return regions
+
+    nearest = stored(unlike.groupBy("family").agg(F.min(F.struct("far", "id")).alias("first"), F.avg("n").alias("usual_n")), "nearest-sets")
+    links = unlike.join(nearest, "family").where("far + first.far <= 0").select(F.col("first.id").alias("a"), F.col("id").alias("b"))
+
+    each = unlike.select("family", "id", "far", F.explode("unlike").alias("e"))
+    ordered = each.join(each.groupBy("family", "e").agg(F.count("*").alias("held")), ["family", "e"]).groupBy("family", "id", "far").agg(
+        F.sort_array(F.collect_list(F.struct("held", "e"))).alias("rare")
+    )
+    placed = ordered.select("family", "id", "far", F.size("rare").alias("all"), F.posexplode("rare").alias("at", "r")).where("r.held > 1")
+    most = (F.col("all") - F.col("at")) * 2 * (100 + percent) - F.col("far")
+    placed = placed.withColumn("most", most).join(nearest, "family").where("most >= first.far")
+    band = lambda distance: F.floor(distance / (F.col("usual_n") * (100 + percent) * DISTANCE_BAND))
+    bands = F.explode(F.sequence(band(F.col("far")), band(F.greatest("far", "most")))).alias("band")
+    found = placed.select("family", "r.e", "id", band(F.col("far")).alias("at"), (F.col("most") >= F.col("far")).alias("reaches"), bands)
+    region = F.xxhash64("family", "e", "band").alias("region")
+    return links, stored(found.select(region, "id", F.lit(0).alias("rank"), (F.col("band") == F.col("at")).alias("own"), "reaches"), "common-differences")
 
 
 def _linked(pairs: DataFrame, docs: DataFrame, named: DataFrame, words: int, percent: int) -> DataFrame:
@@ -204,11 +222,15 @@ def find_components(docs: DataFrame, named: DataFrame, words: int, percent: int)
         groups = stored(connected_components(links), "components")
 
     rows = stored(_divided(regions, groups), "divided-regions")
-    sparse, crowded = rows.where(F.col("apart") <= CROWD), rows.where(F.col("apart") > CROWD)
+    large = stored(rows.groupBy("main").agg(F.count_distinct("id").alias("sets")).where(F.col("sets") > CROWD).select("main"), "large-families")
+    sparse, crowded = rows.join(large, "main", "left_anti"), rows.join(large, "main", "left_semi")
     met = _met(sparse, sparse)
-    if not crowded.isEmpty():
-        rare = stored(_divided(_by_rare_shingles(crowded, docs, named, words, percent), groups), "divided-regions")
-        met = met.union(_met(rare, rare.where("smaller"))).union(_met(rare.where("smaller"), rare.where("not smaller")))
+    if not large.isEmpty():
+        sure, finer = _by_differences(crowded, docs, named, words, percent)
+        links = stored(links.union(sure), "links")
+        finer = stored(_divided(finer, connected_components(links)), "divided-regions")
+        own, reaches = finer.where("own"), finer.where("reaches")
+        met = met.union(_met(own, reaches)).union(_met(reaches, own))
     return connected_components(links.union(_linked(_sketched(met, sketches, percent), docs, named, words, percent)))
 
 
