@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
 from tests.llm.conftest import made_texts
@@ -99,6 +100,26 @@ def edit_distance(a, b):
     return row[-1]
 
 
+def test_copies_are_told_by_their_edit_distance():
+    """Made-up lines with edits near the limit, moved halves, other scripts and lines without common characters."""
+    draw = random.Random(5)
+    pairs = [("", "a"), ("a", "a"), ("abc", "xyz"), ("müß " * 9, "muß " * 9), ("ab cd " * 20, "cd ab " * 20)]
+    for size in (3, 9, 10, 11, 30, 64, 65, 150):
+        for edits in (1, size // 10, size // 10 + 1, size // 5):
+            text = copy = "".join(draw.choices("abé ", k=size))
+            for _ in range(edits):
+                at = draw.randrange(len(copy))
+                copy = copy[:at] + draw.choice(("", "x", copy[at] + "y")) + copy[at + 1 :]
+            pairs += [(text, copy), (text, text[size // 2 :] + text[: size // 2])]
+    apart = [edit_distance(a, b) for a, b in pairs]
+    for (a, b), edits in zip(pairs, apart, strict=True):
+        assert [line_dedup.within_edits(a, b, most) for most in (edits - 1, edits, edits + 1)] == [False, True, True]
+    numbers, texts = list(range(len(pairs))), list(zip(*pairs, strict=True))
+    batch = pa.RecordBatch.from_arrays([pa.array(x) for x in (numbers, numbers, *texts)], ["a", "b", "of_a", "of_b"])
+    found = [i for part in line_dedup._copies(iter([batch])) for i in part.column("a").to_pylist()]
+    assert found == [i for i, (a, b) in enumerate(pairs) if apart[i] <= max(len(a), len(b)) // 10]
+
+
 def test_changed_copies_of_lines_are_found(spark):
     """Copies with a tenth of their characters changed, or a word, and ones changed a little too much."""
     draw = random.Random(11)
